@@ -20,7 +20,8 @@ def first_by_order(df: DataFrame, keys: list[str] | tuple[str, ...],
     Uses ``min_by`` so partial aggregation runs before the shuffle: a hot key
     costs one partial row per input partition, not all of its rows in one task.
     """
-    picked = F.min_by(F.struct(*values), F.struct(*order)).alias("_first")
+    by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    picked = F.min_by(F.struct(*values), by).alias("_first")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 

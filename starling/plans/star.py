@@ -14,13 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.operators.joins import broadcast_if_small
 from starling.plans import sqlparts
 from starling.operators.keys import first_by_order, number_in_order
-from starling.operators.lineage import cut_lineage
 from starling.schema import (
     CUSTOMER_ATTRIBUTES,
     FACT_COLUMNS,
@@ -63,9 +63,27 @@ class Star:
                 "fact_customer_churn": self.fact}
 
 
+LINE_BITS = 40
+
+
+def with_position(clean: DataFrame) -> DataFrame:
+    """Add ``pos``, a single long that follows file order (src_file, then
+    src_line), so first-appearance aggregations are hash-based ``min``s
+    instead of sort-based aggregations over structs. Files are ranked by
+    name through a table of the distinct file names (one row per file)."""
+    files = clean.select("src_file").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    n_files = files.count()
+    ranks = number_in_order(files, "src_file", "file_rank", n_rows=n_files)
+    line = F.col("src_line")
+    checked = F.when((line < 0) | (line >= F.lit(1 << LINE_BITS)) | line.isNull(),
+                     F.raise_error(F.lit("src_line out of range"))).otherwise(line)
+    return (clean.join(broadcast_if_small(ranks, n_files), "src_file")
+            .withColumn("pos", F.shiftleft(F.col("file_rank"), LINE_BITS) + checked).drop("file_rank"))
+
+
 def lookup_combinations(clean: DataFrame) -> DataFrame:
     """Distinct combinations of the lookup columns with their first position."""
-    return clean.groupBy(*LOOKUP_COLUMNS).agg(F.min(F.struct(*ORDER_COLUMNS)).alias("first_seen"))
+    return with_position(clean).groupBy(*LOOKUP_COLUMNS).agg(F.min("pos").alias("first_seen"))
 
 
 def keyed_dimension(combos: DataFrame, dim: Dimension, n_rows: int, strict: bool) -> DataFrame:
@@ -84,9 +102,10 @@ def keyed_dimension(combos: DataFrame, dim: Dimension, n_rows: int, strict: bool
 
 def dim_customer(clean: DataFrame, strict: bool = True) -> DataFrame:
     """One row per customer id with the demographics of its first row in file order."""
-    src = clean.select(_required("customer_id", "dim_customer") if strict else F.col("customer_id"),
-                       *CUSTOMER_ATTRIBUTES, *ORDER_COLUMNS)
-    return first_by_order(src, ["customer_id"], list(CUSTOMER_ATTRIBUTES), list(ORDER_COLUMNS))
+    src = with_position(clean).select(
+        _required("customer_id", "dim_customer") if strict else F.col("customer_id"),
+        *CUSTOMER_ATTRIBUTES, "pos")
+    return first_by_order(src, ["customer_id"], list(CUSTOMER_ATTRIBUTES), ["pos"])
 
 
 def attach_keys(rows: DataFrame, key_map: DataFrame, n_combinations: int, how: str = "left") -> DataFrame:
@@ -100,6 +119,21 @@ def attach_keys(rows: DataFrame, key_map: DataFrame, n_combinations: int, how: s
     return rows.join(right, cond, how).drop(*[f"_k_{i}" for i in range(len(LOOKUP_COLUMNS))])
 
 
+def _key_tables(clean: DataFrame, strict: bool) -> tuple[dict[str, DataFrame], DataFrame, int]:
+    """The four keyed dimensions and the key map, kept in executor memory
+    (spilling to disk) because every later join reads them. Both are
+    deterministic, so a lost block is simply recomputed."""
+    combos = lookup_combinations(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    n = combos.count()
+    dims = {d.name: keyed_dimension(combos, d, n, strict).persist(StorageLevel.MEMORY_AND_DISK)
+            for d in KEYED_DIMENSIONS}
+    key_map = combos.select(*LOOKUP_COLUMNS)
+    for d in KEYED_DIMENSIONS:
+        key_map = key_map.join(broadcast_if_small(dims[d.name], n), list(d.natural_key), "left")
+    key_map = key_map.select(*LOOKUP_COLUMNS, *SURROGATE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+    return dims, key_map, n
+
+
 def build_star(clean: DataFrame, strict: bool = True) -> Star:
     """Cut the clean rows into the six warehouse tables.
 
@@ -107,14 +141,7 @@ def build_star(clean: DataFrame, strict: bool = True) -> Star:
     customer id or natural key, or a row that finds no key. Repeated customer
     ids are left to the checks, which need an aggregation.
     """
-    combos = cut_lineage(lookup_combinations(clean))
-    n = combos.count()
-    dims = {d.name: keyed_dimension(combos, d, n, strict) for d in KEYED_DIMENSIONS}
-    key_map = combos.select(*LOOKUP_COLUMNS)
-    for d in KEYED_DIMENSIONS:
-        key_map = key_map.join(broadcast_if_small(dims[d.name], n), list(d.natural_key), "left")
-    key_map = key_map.select(*LOOKUP_COLUMNS, *SURROGATE_KEYS)
-
+    dims, key_map, n = _key_tables(clean, strict)
     rows = clean.select("customer_id", *LOOKUP_COLUMNS, "tenure", "monthly_charges",
                         "total_charges", "churn")
     keyed = attach_keys(rows, key_map, n)
@@ -133,17 +160,12 @@ def build_star(clean: DataFrame, strict: bool = True) -> Star:
 def unmapped_rows(clean: DataFrame) -> DataFrame:
     """Clean rows that find no key in at least one of the four keyed
     dimensions (built from the rows whose key parts are all non-null)."""
-    combos = cut_lineage(lookup_combinations(clean))
-    n = combos.count()
-    key_map = combos.select(*LOOKUP_COLUMNS)
-    for d in KEYED_DIMENSIONS:
-        dim = keyed_dimension(combos, d, n, strict=False)
-        key_map = key_map.join(broadcast_if_small(dim, n), list(d.natural_key), "left")
+    _, key_map, n = _key_tables(clean, strict=False)
     # Only combinations that miss a key can yield unmapped rows: the lookup
     # joins just those (usually none) instead of every row's keys.
     missing = key_map.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in SURROGATE_KEYS]))
     rows = clean.select("src_file", "src_line", "customer_id", *LOOKUP_COLUMNS)
-    keyed = attach_keys(rows, missing.select(*LOOKUP_COLUMNS, *SURROGATE_KEYS), n, how="inner")
+    keyed = attach_keys(rows, missing, n, how="inner")
     return keyed.select("src_file", "src_line", "customer_id", *SURROGATE_KEYS)
 
 

@@ -10,9 +10,15 @@ below the session's shared checkpoint folder and return what they published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starling.plans import cleaning, star
-from starling.sources.tables import read_extract
+from starling.jobs import churn_jobs
+
+from starling.plans import cleaning, star, validation
+from starling.sinks.feature_store import FeatureStore
+from starling.sinks.warehouse import Warehouse
+from starling.sources.tables import read_changes, read_extract, read_snapshots
+from starling.workspace import new_run_dir
 
 
 def _clean(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
@@ -73,3 +79,112 @@ def feature_view(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Extract rows that would find no key in at least one dimension."""
     return star.unmapped_rows(_clean(spark, folder, strict=False))
+
+
+# --- validation ---------------------------------------------------------------------
+
+def check_key_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """How many extract rows lack any dimension key (the load's gate)."""
+    return validation.check_key_mapping(_clean(spark, folder, strict=False))
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated keys of the customer tables and of the feature store."""
+    return validation.check_primary_key(_clean(spark, folder, strict=False), read_snapshots(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys that appear under more than one surrogate key."""
+    return validation.check_unique(star.build_star(_clean(spark, folder, strict=False), strict=False))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of the columns that must be filled."""
+    return validation.check_not_null(_clean(spark, folder, strict=False), read_snapshots(spark, folder))
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys without a matching dimension row."""
+    return validation.check_foreign_key(star.build_star(_clean(spark, folder, strict=False), strict=False))
+
+
+def check_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn labels outside 0 and 1 in the fact and in the feature store."""
+    fact = star.build_star(_clean(spark, folder, strict=False), strict=False).fact
+    return validation.check_domain(fact, read_snapshots(spark, folder))
+
+
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values that do not fit their declared numeric column types."""
+    return validation.conform_types(read_extract(spark, folder))
+
+
+def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, padded values and distinct values of each raw extract column."""
+    return validation.raw_quality_profile(read_extract(spark, folder))
+
+
+def change_record_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages that would break a load, one row per message and rule."""
+    return validation.change_record_violations(read_changes(spark, folder))
+
+
+# --- jobs: warehouse load and feature snapshots ---------------------------------------
+
+def _workspace(spark: SparkSession, name: str) -> tuple[Warehouse, FeatureStore]:
+    root = new_run_dir(spark, name)
+    return Warehouse(spark, f"{root}/warehouse"), FeatureStore(spark, f"{root}/feature_store")
+
+
+def _store_with_history(spark: SparkSession, folder: str, store: FeatureStore) -> FeatureStore:
+    """A fresh store holding the snapshots that earlier runs stored."""
+    store.create()
+    store.append(read_snapshots(spark, folder))
+    return store
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the extract and publish the six-table star; rows per table."""
+    warehouse, _ = _workspace(spark, "load_warehouse")
+    return churn_jobs.load_warehouse(spark, read_extract(spark, folder), warehouse)
+
+
+def build_feature_snapshot(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Load the warehouse, stamp today's (or ``as_of``) feature rows and
+    replace that date in a store holding the earlier snapshots; the rows
+    stored for the date."""
+    warehouse, store = _workspace(spark, "build_feature_snapshot")
+    churn_jobs.load_warehouse(spark, read_extract(spark, folder), warehouse)
+    _store_with_history(spark, folder, store)
+    d, _ = churn_jobs.build_feature_snapshot(spark, warehouse, store, as_of)
+    return store.read_date(d)
+
+
+def run_churn_jobs(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Load, then snapshot; the whole feature store afterwards."""
+    warehouse, store = _workspace(spark, "run_churn_jobs")
+    _store_with_history(spark, folder, store)
+    return churn_jobs.run_churn_jobs(spark, read_extract(spark, folder), warehouse, store, as_of)
+
+
+def _latest_stored_date(snapshots: DataFrame):
+    return snapshots.agg(F.max("as_of_date").alias("d")).first()["d"]
+
+
+def delete_snapshot_date(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Remove one date (the latest stored one unless ``as_of`` is given) from
+    a store holding the earlier snapshots; the store afterwards."""
+    _, store = _workspace(spark, "delete_snapshot_date")
+    _store_with_history(spark, folder, store)
+    d = as_of or _latest_stored_date(read_snapshots(spark, folder))
+    if d is not None:
+        store.delete_date(d)
+    return store.read()
+
+
+def read_snapshot_date(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Every customer's stored feature row on one date (the latest stored
+    one unless ``as_of`` is given)."""
+    snapshots = read_snapshots(spark, folder)
+    d = as_of or _latest_stored_date(snapshots)
+    return snapshots.where(F.col("as_of_date") == F.to_date(F.lit(str(d))))
