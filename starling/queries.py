@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
 
-from starling.plans import cleaning, star, validation
+from starling.plans import analytics, cleaning, star, validation
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
@@ -188,3 +188,69 @@ def read_snapshot_date(spark: SparkSession, folder: str, as_of: str | None = Non
     snapshots = read_snapshots(spark, folder)
     d = as_of or _latest_stored_date(snapshots)
     return snapshots.where(F.col("as_of_date") == F.to_date(F.lit(str(d))))
+
+
+# --- analytics over the loaded warehouse ----------------------------------------------
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return star.feature_view(_star(spark, folder))
+
+
+def churn_rate_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per contract type."""
+    return analytics.churn_rate_by(_features(spark, folder), "contract")
+
+
+def churn_rate_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per payment method."""
+    return analytics.churn_rate_by(_features(spark, folder), "payment_method")
+
+
+def churn_rate_by_internet_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per internet service."""
+    return analytics.churn_rate_by(_features(spark, folder), "internet_service")
+
+
+def churn_rate_by_tenure_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate and mean monthly charge per tenure year."""
+    return analytics.churn_rate_by_tenure_year(_features(spark, folder))
+
+
+def churn_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn counts for every combination of contract, internet service and payment method."""
+    return analytics.churn_cube(_features(spark, folder))
+
+
+def revenue_at_risk_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of churned customers per contract and its share."""
+    return analytics.revenue_at_risk_by_contract(_features(spark, folder))
+
+
+def bundle_popularity_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Service bundles ranked by customers, with their churn rate."""
+    return analytics.bundle_popularity_rank(_features(spark, folder))
+
+
+def top_customers_by_total_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 customers with the highest total charges, ties kept."""
+    return analytics.top_customers_by_total_charges(_features(spark, folder))
+
+
+def monthly_charge_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles and 90th percentile of monthly charges per contract."""
+    return analytics.monthly_charge_percentiles(_features(spark, folder))
+
+
+def approx_monthly_charge_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of monthly charges per contract."""
+    return analytics.approx_monthly_charge_quantiles(_features(spark, folder))
+
+
+def service_adoption_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of eligible customers taking each service."""
+    return analytics.service_adoption_rates(_features(spark, folder))
+
+
+def churn_lift_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate with and without each service, and their ratio."""
+    return analytics.churn_lift_by_service(_features(spark, folder))

@@ -45,7 +45,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -64,11 +64,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame):
@@ -76,7 +86,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame):
     a, e = rows_of(actual), rows_of(expected)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
-        assert ra == re_, f"{ra} != {re_}"
+        assert len(ra) == len(re_) and all(_same(x, y) for x, y in zip(ra, re_)), f"{ra} != {re_}"
 
 
 def to_pandas(df) -> pd.DataFrame:
