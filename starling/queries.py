@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
 
-from starling.plans import analytics, cleaning, star, validation
+from starling.plans import analytics, cleaning, snapshots, star, validation
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
@@ -254,3 +254,50 @@ def service_adoption_rates(spark: SparkSession, folder: str) -> DataFrame:
 def churn_lift_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Churn rate with and without each service, and their ratio."""
     return analytics.churn_lift_by_service(_features(spark, folder))
+
+
+# --- the feature store's history ------------------------------------------------------
+
+def snapshot_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, customers and churn per stored snapshot date."""
+    return snapshots.snapshot_row_counts(read_snapshots(spark, folder))
+
+
+def churn_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per date and contract with its change from the previous stored date."""
+    return snapshots.churn_rate_trend(read_snapshots(spark, folder))
+
+
+def snapshot_customer_diff(spark: SparkSession, folder: str, d1=None, d2=None) -> DataFrame:
+    """Customers added, removed or changed between two stored dates (by
+    default the last two)."""
+    snaps = read_snapshots(spark, folder)
+    if d1 is None or d2 is None:
+        dates = snapshots.stored_dates(snaps)
+        d1, d2 = (dates[-2], dates[-1]) if len(dates) >= 2 else (dates[0], dates[0])
+    return snapshots.snapshot_customer_diff(snaps, d1, d2)
+
+
+def snapshot_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the numeric features per stored date."""
+    return snapshots.snapshot_feature_drift(read_snapshots(spark, folder))
+
+
+def population_stability_index(spark: SparkSession, folder: str, base=None, current=None) -> DataFrame:
+    """PSI of each categorical feature between two stored dates (by default
+    the first and the last)."""
+    snaps = read_snapshots(spark, folder)
+    if base is None or current is None:
+        dates = snapshots.stored_dates(snaps)
+        base, current = dates[0], dates[-1]
+    return snapshots.population_stability_index(snaps, base, current)
+
+
+def customer_churn_history(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last date seen and first churn date per customer."""
+    return snapshots.customer_churn_history(read_snapshots(spark, folder))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change with the customer's latest snapshot taken on or before its date."""
+    return snapshots.point_in_time_features(read_changes(spark, folder), read_snapshots(spark, folder))

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -46,6 +47,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
