@@ -109,3 +109,28 @@ def run_churn_jobs(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, st
     load_warehouse(spark, raw, warehouse)
     build_feature_snapshot(spark, warehouse, store, as_of)
     return store.read()
+
+
+def merged_as_extract(merged: DataFrame) -> DataFrame:
+    """Present merged current records as an extract: one line per customer,
+    file order by customer id."""
+    from starling.operators.keys import number_in_order
+    from starling.schema import RAW_ATTRIBUTES
+    rows = merged.select(F.col("customer_id").alias("customerID"), *RAW_ATTRIBUTES)
+    numbered = number_in_order(rows, "customerID", "src_line")
+    return numbered.select("customerID", *RAW_ATTRIBUTES, F.lit("merged").alias("src_file"),
+                           (F.col("src_line") + 1).alias("src_line"))
+
+
+def refresh_warehouse_from_changes(spark: SparkSession, raw: DataFrame, changes: DataFrame,
+                                   warehouse: Warehouse, store: FeatureStore,
+                                   as_of: str | None = None) -> DataFrame:
+    """Merge the change feed into the extract, then reload the star and
+    replace the snapshot date from the merged records, under the load's
+    rules: any violation rejects the whole refresh and leaves the previous
+    warehouse and store as they were. Returns the rows per published table."""
+    from starling.plans.changes import apply_subscriber_changes, dedupe_changes
+    merged = apply_subscriber_changes(raw, dedupe_changes(changes))
+    counts = load_warehouse(spark, merged_as_extract(merged), warehouse)
+    build_feature_snapshot(spark, warehouse, store, as_of)
+    return counts

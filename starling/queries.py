@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
 
-from starling.plans import analytics, cleaning, snapshots, star, validation
+from starling.plans import analytics, changes, cleaning, snapshots, star, validation
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
@@ -301,3 +301,68 @@ def customer_churn_history(spark: SparkSession, folder: str) -> DataFrame:
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every change with the customer's latest snapshot taken on or before its date."""
     return snapshots.point_in_time_features(read_changes(spark, folder), read_snapshots(spark, folder))
+
+
+# --- the change feed ------------------------------------------------------------------
+
+def _deduped(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.dedupe_changes(read_changes(spark, folder))
+
+
+def dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per change message: the copy received first."""
+    return _deduped(spark, folder)
+
+
+def latest_change_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's most recent change, deletes included."""
+    return changes.latest_change_per_customer(_deduped(spark, folder))
+
+
+def apply_subscriber_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into the extract and store the current raw record of
+    every live customer as a table; the stored table."""
+    merged = changes.apply_subscriber_changes(read_extract(spark, folder), _deduped(spark, folder))
+    path = f"{new_run_dir(spark, 'apply_subscriber_changes')}/subscribers_current"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of every customer's raw record."""
+    return changes.customer_scd2_history(read_extract(spark, folder), _deduped(spark, folder))
+
+
+def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals and worst delay per event day and source system."""
+    return changes.late_change_report(_deduped(spark, folder))
+
+
+def change_counts_topk_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 customers with the most changes, ties kept."""
+    return changes.change_counts_topk_customers(_deduped(spark, folder))
+
+
+def churn_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that turn a customer from not churned to churned."""
+    return changes.churn_transitions(read_extract(spark, folder), _deduped(spark, folder))
+
+
+def approx_distinct_changed_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct customers changed per day."""
+    return changes.approx_distinct_changed_customers_daily(read_changes(spark, folder))
+
+
+def approx_top_payment_methods_in_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment-method values set by at least 1% of change messages."""
+    return changes.approx_top_payment_methods(read_changes(spark, folder))
+
+
+def refresh_warehouse_from_changes(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Merge the feed into the extract, reload the star and replace the
+    snapshot date; rows per published table. Fails, publishing nothing,
+    when the merged records break a load rule."""
+    warehouse, store = _workspace(spark, "refresh_warehouse_from_changes")
+    _store_with_history(spark, folder, store)
+    return churn_jobs.refresh_warehouse_from_changes(
+        spark, read_extract(spark, folder), read_changes(spark, folder), warehouse, store, as_of)
