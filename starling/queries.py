@@ -18,6 +18,7 @@ from starling.plans import analytics, changes, cleaning, snapshots, star, valida
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
+from starling.streaming import feeds
 from starling.workspace import new_run_dir
 
 
@@ -366,3 +367,47 @@ def refresh_warehouse_from_changes(spark: SparkSession, folder: str, as_of: str
     _store_with_history(spark, folder, store)
     return churn_jobs.refresh_warehouse_from_changes(
         spark, read_extract(spark, folder), read_changes(spark, folder), warehouse, store, as_of)
+
+
+# --- streaming jobs over the change feed ------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_run_dir(spark, name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def _run_to_end(job, spark: SparkSession, folder: str):
+    query = job.start(feeds.read_change_stream(spark, folder, "subscriber_changes.parquet"))
+    query.awaitTermination()
+    return job.current()
+
+
+def stream_subscriber_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming upsert of every live customer's latest record; the sink's content."""
+    sink, checkpoint = _stream_dirs(spark, "stream_subscriber_state")
+    return _run_to_end(feeds.SubscriberStateJob(spark, sink, checkpoint), spark, folder)
+
+
+def stream_dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming de-duplication: each change message once, first copy kept."""
+    sink, checkpoint = _stream_dirs(spark, "stream_dedupe_changes")
+    return _run_to_end(feeds.DedupeJob(spark, sink, checkpoint), spark, folder)
+
+
+def stream_change_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming distinct changes and customers per event hour and op, late rows included."""
+    sink, checkpoint = _stream_dirs(spark, "stream_change_counts_hourly")
+    return _run_to_end(feeds.HourlyCountsJob(spark, sink, checkpoint), spark, folder)
+
+
+def stream_late_changes_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming hourly counts closed by a watermark; later changes are dropped."""
+    sink, checkpoint = _stream_dirs(spark, "stream_late_changes_watermark")
+    return _run_to_end(feeds.WatermarkCountsJob(spark, sink, checkpoint), spark, folder)
+
+
+def stream_churn_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming churn alerts judged in event order; the alerts standing at the end."""
+    root = new_run_dir(spark, "stream_churn_alerts")
+    job = feeds.ChurnAlertJob(spark, read_extract(spark, folder), f"{root}/sink", f"{root}/checkpoint")
+    return _run_to_end(job, spark, folder)
