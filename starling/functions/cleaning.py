@@ -6,7 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.schema import NULL_TOKENS, NUMBER_PATTERN, STRIP_PATTERN
@@ -103,3 +103,48 @@ def resolve_date(value: str | None) -> Column:
     if len(day) != 10 or day[4] != "-" or day[7] != "-" or (len(text) > 10 and text[10] not in " T"):
         raise ValueError(f"not an ISO date: {value!r}")
     return F.to_date(F.lit(day))
+
+
+def with_parsed_numbers(df: DataFrame, columns) -> DataFrame:
+    """Add, for each raw column ``c``, ``_s_<c>`` (null tokens removed,
+    stripped) and ``_d_<c>`` (its number, null unless the text is one).
+
+    Two projections, so each value is stripped and matched once; checks and
+    conversions then refer to these columns instead of repeating the
+    expressions (the optimizer does not merge a projection into the next
+    one when that would repeat a costly expression)."""
+    stripped = df.select("*", *[strip(null_tokens_to_null(c)).alias(f"_s_{c}") for c in columns])
+    return stripped.select("*", *[
+        F.when(is_number_text(f"_s_{c}"), F.col(f"_s_{c}").try_cast("double")).alias(f"_d_{c}") for c in columns])
+
+
+def parsed_is_whole(c: str) -> Column:
+    """Over ``with_parsed_numbers``: null when null, else whether the text is
+    a whole number within int range."""
+    d = F.col(f"_d_{c}")
+    ok = d.isNotNull() & (d == F.floor(d)) & d.between(INT_MIN, INT_MAX)
+    return F.when(F.col(f"_s_{c}").isNotNull(), F.coalesce(ok, F.lit(False)))
+
+
+def parsed_is_number(c: str) -> Column:
+    return F.when(F.col(f"_s_{c}").isNotNull(), F.col(f"_d_{c}").isNotNull())
+
+
+def parsed_whole_or_fail(c: str) -> Column:
+    ok = parsed_is_whole(c)
+    return (F.when(ok.isNull(), F.lit(None).cast("int")).when(ok, F.col(f"_d_{c}").cast("int"))
+            .otherwise(F.raise_error(F.concat(F.lit(f"{c} is not a whole number: "), F.col(c)))))
+
+
+def parsed_number_or_fail(c: str) -> Column:
+    ok = parsed_is_number(c)
+    return (F.when(ok.isNull(), F.lit(None).cast("double")).when(ok, F.col(f"_d_{c}"))
+            .otherwise(F.raise_error(F.concat(F.lit(f"{c} is not a number: "), F.col(c)))))
+
+
+def parsed_whole_or_null(c: str) -> Column:
+    return F.when(parsed_is_whole(c), F.col(f"_d_{c}").cast("int"))
+
+
+def parsed_number_or_null(c: str) -> Column:
+    return F.col(f"_d_{c}")

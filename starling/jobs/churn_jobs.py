@@ -13,14 +13,18 @@ import datetime as _dt
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions import fits_number, fits_whole_number, resolve_date
+from starling.functions import null_tokens_to_null, resolve_date
+from starling.functions.cleaning import parsed_is_number, parsed_is_whole, with_parsed_numbers
 from starling.plans import validation
 from starling.plans.cleaning import clean_subscribers
 from starling.plans.star import build_star, feature_rows
-from starling.schema import KEYED_DIMENSIONS, SNAPSHOT_COLUMNS, WAREHOUSE_TABLES
+from starling.schema import KEYED_DIMENSIONS, RENAME, SNAPSHOT_COLUMNS, WAREHOUSE_TABLES
+
+RAW_OF = {v: k for k, v in RENAME.items()}
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import select_raw_columns
@@ -31,26 +35,39 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
                                  "table_name string, row_count bigint")
 
 
+def load_rule_violations(raw: DataFrame) -> dict[str, int]:
+    """Count every row-level and key violation of the load in one job.
+
+    Rows are grouped by customer id (the shuffle the key rule needs anyway)
+    with the per-row rule counts summed map-side, then one global
+    aggregation adds them up and counts null or repeated ids."""
+    raw = with_parsed_numbers(select_raw_columns(raw, ("src_file", "src_line")),
+                              validation.WHOLE_COLUMNS + validation.NUMBER_COLUMNS)
+    flags = {f"type:{c}": e for c, e in (
+        ("SeniorCitizen", ~parsed_is_whole("SeniorCitizen")),
+        ("tenure", ~parsed_is_whole("tenure")),
+        ("MonthlyCharges", ~parsed_is_number("MonthlyCharges")))}
+    per_row = raw.select(
+        null_tokens_to_null("customerID").alias("customer_id"),
+        *[F.coalesce(e, F.lit(False)).cast("int").alias(k) for k, e in flags.items()],
+        *[null_tokens_to_null(RAW_OF[c]).isNull().cast("int").alias(f"null:{c}")
+          for c in validation.REQUIRED_CLEAN if c != "customer_id"])
+    counters = [c for c in per_row.columns if c != "customer_id"]
+    per_key = per_row.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(f"`{c}`")).alias(c) for c in counters])
+    totals = per_key.agg(
+        *[F.sum(F.col(f"`{c}`")).alias(c) for c in counters],
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("_n"))), F.lit(0)).alias("null:customer_id"),
+        F.count_if(F.col("customer_id").isNotNull() & (F.col("_n") > 1)).alias("repeated:customer_id")).first()
+    return {k: int(v or 0) for k, v in totals.asDict().items()}
+
+
 def validate_extract(raw: DataFrame) -> DataFrame:
-    """Run the load's rules on the raw extract and fail on any violation.
-
-    Row-level rules (types, required values) share one aggregation pass; the
-    key rule needs one partially aggregated shuffle on customer id. Returns
-    the clean rows, which are then known to be loadable.
-    """
-    lenient = clean_subscribers(raw, strict=False)
-    type_ok = {c: F.count_if(~fits).alias(f"type:{c}") for c, fits in (
-        ("SeniorCitizen", fits_whole_number("SeniorCitizen")),
-        ("tenure", fits_whole_number("tenure")),
-        ("MonthlyCharges", fits_number("MonthlyCharges")))}
-    raw_typed = select_raw_columns(raw)
-    counts = raw_typed.agg(*type_ok.values()).first().asDict()
-    nulls = validation.check_not_null(lenient, None).collect()
-    problems = {k: v for k, v in counts.items() if v}
-    problems.update({f"null:{r['column_name']}": r["null_count"] for r in nulls})
+    """Run the load's rules on the raw extract and fail on any violation;
+    return the clean rows, which are then known to be loadable."""
+    problems = {k: v for k, v in load_rule_violations(raw).items() if v}
     if problems:
         raise validation.LoadRejected(f"extract breaks load rules: {problems}")
-    validation.raise_if_any(validation.check_primary_key(lenient, None), "null or repeated customer_id")
     return clean_subscribers(raw, strict=True)
 
 
@@ -60,14 +77,19 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
     rows written per table. On any failure nothing is published and the
     previous load stays the current one."""
     raw = select_raw_columns(raw, ("src_file", "src_line"))
-    clean = validate_extract(raw)
-    star = build_star(clean, strict=True)
-    unmapped = star.key_map.where(
-        reduce(lambda a, b: a | b, [F.col(d.key).isNull() for d in KEYED_DIMENSIONS])).count()
-    if unmapped:
-        n = validation.check_key_mapping(clean).first()["unmapped_count"]
-        raise validation.LoadRejected(f"{n} extract rows lack a dimension key")
-    _, counts = warehouse.publish(star.tables(), on_table_written)
+    # Every table of the load is cut from the clean rows; keep them rather
+    # than re-parse the extract once per table.
+    clean = validate_extract(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        star = build_star(clean, strict=True)
+        unmapped = star.key_map.where(
+            reduce(lambda a, b: a | b, [F.col(d.key).isNull() for d in KEYED_DIMENSIONS])).count()
+        if unmapped:
+            n = validation.check_key_mapping(clean).first()["unmapped_count"]
+            raise validation.LoadRejected(f"{n} extract rows lack a dimension key")
+        _, counts = warehouse.publish(star.tables(), on_table_written)
+    finally:
+        clean.unpersist()
     return _counts_frame(spark, counts)
 
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.functions import (
-    churn_label,
-    lenient_number,
-    null_tokens_to_null,
-    number_or_fail,
-    repaired_total,
-    whole_number_or_fail,
+from starling.functions import churn_label, null_tokens_to_null
+from starling.functions.cleaning import (
+    parsed_number_or_fail,
+    parsed_number_or_null,
+    parsed_whole_or_fail,
+    parsed_whole_or_null,
+    with_parsed_numbers,
 )
 from starling.plans import sqlparts
 from starling.schema import CLEAN_COLUMNS, RENAME
@@ -30,27 +30,28 @@ _TEXT_COLUMNS = (
 )
 
 
-def _lenient_whole(c: str):
-    d = lenient_number(c)
-    return F.when((d == F.floor(d)) & d.between(-(2 ** 31), 2 ** 31 - 1), d.cast("int"))
+NUMERIC_RAW = ("SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges")
 
 
 def _typed(raw: DataFrame, strict: bool) -> DataFrame:
     raw = select_raw_columns(raw, ("src_file", "src_line"))
+    parsed = with_parsed_numbers(raw, NUMERIC_RAW)
     typed = {RENAME[c]: null_tokens_to_null(c) for c in _TEXT_COLUMNS}
     if strict:
-        typed["senior_citizen"] = whole_number_or_fail("SeniorCitizen", "SeniorCitizen")
-        typed["tenure"] = whole_number_or_fail("tenure", "tenure")
-        typed["monthly_charges"] = number_or_fail("MonthlyCharges", "MonthlyCharges")
+        typed["senior_citizen"] = parsed_whole_or_fail("SeniorCitizen")
+        typed["tenure"] = parsed_whole_or_fail("tenure")
+        typed["monthly_charges"] = parsed_number_or_fail("MonthlyCharges")
     else:
-        typed["senior_citizen"] = _lenient_whole("SeniorCitizen")
-        typed["tenure"] = _lenient_whole("tenure")
-        typed["monthly_charges"] = lenient_number("MonthlyCharges")
+        typed["senior_citizen"] = parsed_whole_or_null("SeniorCitizen")
+        typed["tenure"] = parsed_whole_or_null("tenure")
+        typed["monthly_charges"] = parsed_number_or_null("MonthlyCharges")
     typed["churn"] = churn_label("Churn")
-    staged = raw.select(*[v.alias(k) for k, v in typed.items()],
-                        F.col("TotalCharges").alias("raw_total"), "src_file",
-                        F.col("src_line").cast("long").alias("src_line"))
-    total = repaired_total("raw_total", F.col("tenure"), F.col("monthly_charges"))
+    staged = parsed.select(*[v.alias(k) for k, v in typed.items()],
+                           F.col("TotalCharges").alias("raw_total"), F.col("_d_TotalCharges").alias("total_read"),
+                           "src_file", F.col("src_line").cast("long").alias("src_line"))
+    tenure = F.col("tenure")
+    total = F.coalesce(F.when(tenure == 0, F.lit(0.0)).otherwise(F.col("total_read")),
+                       F.col("monthly_charges") * tenure)
     return staged.withColumn("total_charges", total)
 
 
@@ -70,7 +71,7 @@ def total_charges_repairs(raw: DataFrame) -> DataFrame:
     imputed (unreadable total, monthly charge times tenure known) or left
     null. Rows with a readable total and tenure other than 0 are omitted."""
     action = (F.when(F.col("tenure") == 0, F.lit("zeroed"))
-              .when(lenient_number("raw_total").isNotNull(), F.lit(None))
+              .when(F.col("total_read").isNotNull(), F.lit(None))
               .when((F.col("monthly_charges") * F.col("tenure")).isNotNull(), F.lit("imputed"))
               .otherwise(F.lit("left_null")))
     return (_typed(raw, strict=True).withColumn("action", action).where(F.col("action").isNotNull())

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.functions import fits_number, fits_whole_number, null_tokens_to_null, strip
+from starling.functions import null_tokens_to_null, strip
+from starling.functions.cleaning import parsed_is_number, parsed_is_whole, with_parsed_numbers
 from starling.plans import sqlparts
 from starling.plans.star import Star, unmapped_rows
 from starling.schema import KEYED_DIMENSIONS, LOOKUP_COLUMNS, RAW_ATTRIBUTES, RAW_ID, SURROGATE_KEYS
@@ -122,12 +123,13 @@ def conform_types(raw: DataFrame) -> DataFrame:
     """Raw values that do not fit their numeric column type, one row per
     (extract row, column)."""
     raw = select_raw_columns(raw, ("src_file", "src_line"))
-    hits = [F.when(~fits_whole_number(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+    parsed = with_parsed_numbers(raw.select("src_file", F.col("src_line").cast("long").alias("src_line"),
+                                            *WHOLE_COLUMNS, *NUMBER_COLUMNS), WHOLE_COLUMNS + NUMBER_COLUMNS)
+    hits = [F.when(~parsed_is_whole(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
             for c in WHOLE_COLUMNS]
-    hits += [F.when(~fits_number(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+    hits += [F.when(~parsed_is_number(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
              for c in NUMBER_COLUMNS]
-    return _explode_hits(raw.select("src_file", F.col("src_line").cast("long").alias("src_line"),
-                                    *WHOLE_COLUMNS, *NUMBER_COLUMNS), hits, ["src_file", "src_line"])
+    return _explode_hits(parsed, hits, ["src_file", "src_line"])
 
 
 def raw_quality_profile(raw: DataFrame) -> DataFrame:
@@ -161,13 +163,14 @@ def change_record_violations(changes: DataFrame) -> DataFrame:
     hits += [F.when(upsert & null_tokens_to_null(c).isNull(),
                     F.struct(F.lit(f"null:{c}").alias("rule"), F.lit(None).cast("string").alias("raw_value")))
              for c in REQUIRED_CHANGE]
-    hits += [F.when(upsert & ~fits_whole_number(c),
+    hits += [F.when(upsert & ~parsed_is_whole(c),
                     F.struct(F.lit(f"type:{c}").alias("rule"), F.col(c).alias("raw_value")))
              for c in WHOLE_COLUMNS]
-    hits += [F.when(upsert & ~fits_number(c),
+    hits += [F.when(upsert & ~parsed_is_number(c),
                     F.struct(F.lit(f"type:{c}").alias("rule"), F.col(c).alias("raw_value")))
              for c in NUMBER_COLUMNS]
-    found = _explode_hits(changes, hits, ["change_id", "received_at", "customerID"])
+    found = _explode_hits(with_parsed_numbers(changes, WHOLE_COLUMNS + NUMBER_COLUMNS), hits,
+                          ["change_id", "received_at", "customerID"])
     return (found.dropDuplicates(["change_id", "received_at", "rule"])
             .select("change_id", "received_at", F.col("customerID").alias("customer_id"), "rule", "raw_value"))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,21 +77,33 @@ class Warehouse:
                 on_table_written: Callable[[str, int], None] | None = None) -> tuple[str, dict[str, int]]:
         """Write the six tables as a new load, then commit it.
 
-        Tables are written in dependency order (dimensions before the fact).
-        Each write counts its rows on the way through, so no second pass is
+        The dimensions are written first (concurrently), then the fact. Each
+        write counts its rows on the way through, so no second pass is
         needed for the report. ``on_table_written`` is told after each table.
         """
         now = _dt.datetime.now(_dt.timezone.utc)
         load_id = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         counts: dict[str, int] = {}
-        for name in WAREHOUSE_TABLES:
+
+        def write(name: str) -> int:
             obs = Observation(f"rows_{name}_{load_id.replace('-', '_')}")
             df = tables[name].select(*WAREHOUSE_SCHEMAS[name].fieldNames())
             df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
                 self.table_path(load_id, name))
-            counts[name] = int(obs.get["n"])
-            if on_table_written is not None:
-                on_table_written(name, counts[name])
+            return int(obs.get["n"])
+
+        # The dimensions are small and independent: submit their jobs together.
+        dims = [n for n in WAREHOUSE_TABLES if n != "fact_customer_churn"]
+        with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+            futures = {pool.submit(write, n): n for n in dims}
+            for done in as_completed(futures):
+                name = futures[done]
+                counts[name] = done.result()
+                if on_table_written is not None:
+                    on_table_written(name, counts[name])
+        counts["fact_customer_churn"] = write("fact_customer_churn")
+        if on_table_written is not None:
+            on_table_written("fact_customer_churn", counts["fact_customer_churn"])
         record = self.spark.createDataFrame(
             [(load_id, now.replace(tzinfo=None), name, counts[name]) for name in WAREHOUSE_TABLES],
             COMMIT_SCHEMA)
