@@ -7,6 +7,7 @@ distinct ranked values, or the rows above a top-k threshold.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,9 @@ def top_k_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str = "rank
     driver (k values); the rows at or above it are then ranked by a
     histogram of their at most k distinct values.
     """
-    present = df.where(F.col(value_col).isNotNull())
+    # Read twice (for the cut, then for the rows above it): keep the
+    # projected rows rather than recompute their whole lineage.
+    present = df.where(F.col(value_col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     cut = present.select(value_col).orderBy(F.col(value_col).desc()).limit(k).agg(F.min(value_col).alias("v")).first()
     if cut is None or cut["v"] is None:
         return present.withColumn(rank_col, F.lit(None).cast("int")).limit(0)

@@ -81,9 +81,10 @@ def with_position(clean: DataFrame) -> DataFrame:
             .withColumn("pos", F.shiftleft(F.col("file_rank"), LINE_BITS) + checked).drop("file_rank"))
 
 
-def lookup_combinations(clean: DataFrame) -> DataFrame:
-    """Distinct combinations of the lookup columns with their first position."""
-    return with_position(clean).groupBy(*LOOKUP_COLUMNS).agg(F.min("pos").alias("first_seen"))
+def lookup_combinations(positioned: DataFrame) -> DataFrame:
+    """Distinct combinations of the lookup columns with their first position
+    (over rows that carry ``pos``)."""
+    return positioned.groupBy(*LOOKUP_COLUMNS).agg(F.min("pos").alias("first_seen"))
 
 
 def keyed_dimension(combos: DataFrame, dim: Dimension, n_rows: int, strict: bool) -> DataFrame:
@@ -102,7 +103,8 @@ def keyed_dimension(combos: DataFrame, dim: Dimension, n_rows: int, strict: bool
 
 def dim_customer(clean: DataFrame, strict: bool = True) -> DataFrame:
     """One row per customer id with the demographics of its first row in file order."""
-    src = with_position(clean).select(
+    positioned = clean if "pos" in clean.columns else with_position(clean)
+    src = positioned.select(
         _required("customer_id", "dim_customer") if strict else F.col("customer_id"),
         *CUSTOMER_ATTRIBUTES, "pos")
     return first_by_order(src, ["customer_id"], list(CUSTOMER_ATTRIBUTES), ["pos"])
@@ -119,11 +121,11 @@ def attach_keys(rows: DataFrame, key_map: DataFrame, n_combinations: int, how: s
     return rows.join(right, cond, how).drop(*[f"_k_{i}" for i in range(len(LOOKUP_COLUMNS))])
 
 
-def _key_tables(clean: DataFrame, strict: bool) -> tuple[dict[str, DataFrame], DataFrame, int]:
+def _key_tables(positioned: DataFrame, strict: bool) -> tuple[dict[str, DataFrame], DataFrame, int]:
     """The four keyed dimensions and the key map, kept in executor memory
     (spilling to disk) because every later join reads them. Both are
     deterministic, so a lost block is simply recomputed."""
-    combos = lookup_combinations(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    combos = lookup_combinations(positioned).persist(StorageLevel.MEMORY_AND_DISK)
     n = combos.count()
     dims = {d.name: keyed_dimension(combos, d, n, strict).persist(StorageLevel.MEMORY_AND_DISK)
             for d in KEYED_DIMENSIONS}
@@ -141,7 +143,8 @@ def build_star(clean: DataFrame, strict: bool = True) -> Star:
     customer id or natural key, or a row that finds no key. Repeated customer
     ids are left to the checks, which need an aggregation.
     """
-    dims, key_map, n = _key_tables(clean, strict)
+    positioned = with_position(clean)
+    dims, key_map, n = _key_tables(positioned, strict)
     rows = clean.select("customer_id", *LOOKUP_COLUMNS, "tenure", "monthly_charges",
                         "total_charges", "churn")
     keyed = attach_keys(rows, key_map, n)
@@ -153,14 +156,14 @@ def build_star(clean: DataFrame, strict: bool = True) -> Star:
               .otherwise(F.col(k)).alias(k) for k in SURROGATE_KEYS],
             "tenure", "monthly_charges", "total_charges", "churn")
     fact = keyed.select(*FACT_COLUMNS)
-    return Star(clean=clean, dim_customer=dim_customer(clean, strict), dimensions=dims,
+    return Star(clean=clean, dim_customer=dim_customer(positioned, strict), dimensions=dims,
                 key_map=key_map, n_combinations=n, fact=fact)
 
 
 def unmapped_rows(clean: DataFrame) -> DataFrame:
     """Clean rows that find no key in at least one of the four keyed
     dimensions (built from the rows whose key parts are all non-null)."""
-    _, key_map, n = _key_tables(clean, strict=False)
+    _, key_map, n = _key_tables(with_position(clean), strict=False)
     # Only combinations that miss a key can yield unmapped rows: the lookup
     # joins just those (usually none) instead of every row's keys.
     missing = key_map.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in SURROGATE_KEYS]))
