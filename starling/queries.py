@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
 
-from starling.plans import analytics, changes, cleaning, snapshots, star, validation
+from starling.plans import analytics, changes, cleaning, model, snapshots, star, validation
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
@@ -411,3 +411,43 @@ def stream_churn_alerts(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "stream_churn_alerts")
     job = feeds.ChurnAlertJob(spark, read_extract(spark, folder), f"{root}/sink", f"{root}/checkpoint")
     return _run_to_end(job, spark, folder)
+
+
+# --- churn model ----------------------------------------------------------------------
+
+def score_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold churn probability of every current customer."""
+    return model.score_churn_risk(_features(spark, folder))
+
+
+def top_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-yet-churned customers in the top 5% of predicted risk, ties kept."""
+    return model.top_risk_customers(_features(spark, folder))
+
+
+def churn_model_metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, churners, mean score and AUC per contract type."""
+    return model.churn_model_metrics_by_segment(_features(spark, folder))
+
+
+def churn_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on earlier snapshot dates, evaluate on each later one."""
+    snaps = read_snapshots(spark, folder)
+    return model.churn_model_backtest(snaps, snapshots.stored_dates(snaps))
+
+
+def train_churn_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the gradient-boosted classifier on the stored snapshots and the
+    current feature rows, save it with its hold-out metrics; the metrics."""
+    rows = read_snapshots(spark, folder).drop("as_of_date").unionByName(_features(spark, folder))
+    return model.train_churn_classifier(rows, f"{new_run_dir(spark, 'train_churn_classifier')}/churn_model")
+
+
+def tune_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated search over boosting parameters; one row per trial."""
+    return model.tune_churn_model(_features(spark, folder))
+
+
+def explain_churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer and global feature attributions of the churn model."""
+    return model.explain_churn_drivers(_features(spark, folder))
