@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.joins import broadcast_if_small
 from starling.plans import sqlparts
-from starling.operators.keys import first_by_order, number_in_order
+from starling.operators.keys import SINGLE_TASK_ROW_LIMIT, first_by_order, number_in_order
 from starling.schema import (
     CUSTOMER_ATTRIBUTES,
     FACT_COLUMNS,
@@ -30,7 +30,6 @@ from starling.schema import (
     ORDER_COLUMNS,
     SERVICE_FLAGS,
     SURROGATE_KEYS,
-    Dimension,
 )
 
 
@@ -87,20 +86,6 @@ def lookup_combinations(positioned: DataFrame) -> DataFrame:
     return positioned.groupBy(*LOOKUP_COLUMNS).agg(F.min("pos").alias("first_seen"))
 
 
-def keyed_dimension(combos: DataFrame, dim: Dimension, n_rows: int, strict: bool) -> DataFrame:
-    """Distinct natural keys of ``dim`` numbered 1..N by first appearance.
-
-    With ``strict`` a null key part fails the query; otherwise rows with a
-    null key part are left out (they then find no key)."""
-    nk = list(dim.natural_key)
-    if strict:
-        src = combos.select(*[_required(c, dim.name) for c in nk], "first_seen")
-    else:
-        src = combos.where(_all_not_null(nk))
-    firsts = src.groupBy(*nk).agg(F.min("first_seen").alias("first_seen"))
-    return number_in_order(firsts, "first_seen", dim.key, n_rows=n_rows).select(dim.key, *nk)
-
-
 def dim_customer(clean: DataFrame, strict: bool = True) -> DataFrame:
     """One row per customer id with the demographics of its first row in file order."""
     positioned = clean if "pos" in clean.columns else with_position(clean)
@@ -121,14 +106,44 @@ def attach_keys(rows: DataFrame, key_map: DataFrame, n_combinations: int, how: s
     return rows.join(right, cond, how).drop(*[f"_k_{i}" for i in range(len(LOOKUP_COLUMNS))])
 
 
+def numbered_keys(combos: DataFrame, n_rows: int, strict: bool) -> DataFrame:
+    """The natural keys of all four keyed dimensions numbered in one pass:
+    one row per (dim, key) with the key parts as an array and ``sk`` = 1..N
+    within the dimension by first appearance.
+
+    With ``strict`` a null key part fails the query; otherwise keys with a
+    null part are left out (their rows then find no key). The grouped window
+    orders at most ``n_rows`` rows per dimension, counted beforehand."""
+    parts = []
+    for d in KEYED_DIMENSIONS:
+        nk = list(d.natural_key)
+        key = F.array(*[F.col(c) for c in nk])
+        ok = _all_not_null(nk)
+        if strict:
+            key = F.when(ok, key).otherwise(F.raise_error(F.lit(f"null natural key in {d.name}")))
+            ok = F.lit(True)
+        parts.append(F.struct(F.lit(d.name).alias("dim"), key.alias("key"), ok.alias("ok")))
+    exploded = (combos.select(F.explode(F.array(*parts)).alias("_k"), "first_seen")
+                .select("_k.*", "first_seen").where("ok"))
+    firsts = exploded.groupBy("dim", "key").agg(F.min("first_seen").alias("first_seen"))
+    if n_rows <= SINGLE_TASK_ROW_LIMIT:
+        order = Window.partitionBy("dim").orderBy("first_seen")
+        return firsts.select("dim", "key", F.row_number().over(order).cast("long").alias("sk"))
+    numbered = [number_in_order(firsts.where(F.col("dim") == d.name), "first_seen", "sk")
+                for d in KEYED_DIMENSIONS]
+    return reduce(DataFrame.unionByName, numbered).select("dim", "key", "sk")
+
+
 def _key_tables(positioned: DataFrame, strict: bool) -> tuple[dict[str, DataFrame], DataFrame, int]:
     """The four keyed dimensions and the key map, kept in executor memory
     (spilling to disk) because every later join reads them. Both are
     deterministic, so a lost block is simply recomputed."""
     combos = lookup_combinations(positioned).persist(StorageLevel.MEMORY_AND_DISK)
     n = combos.count()
-    dims = {d.name: keyed_dimension(combos, d, n, strict).persist(StorageLevel.MEMORY_AND_DISK)
-            for d in KEYED_DIMENSIONS}
+    numbered = numbered_keys(combos, n, strict).persist(StorageLevel.MEMORY_AND_DISK)
+    dims = {d.name: numbered.where(F.col("dim") == d.name).select(
+        F.col("sk").alias(d.key), *[F.col("key")[i].alias(c) for i, c in enumerate(d.natural_key)])
+        for d in KEYED_DIMENSIONS}
     key_map = combos.select(*LOOKUP_COLUMNS)
     for d in KEYED_DIMENSIONS:
         key_map = key_map.join(broadcast_if_small(dims[d.name], n), list(d.natural_key), "left")
@@ -187,8 +202,17 @@ def feature_rows(fact: DataFrame, customers: DataFrame, dimensions: dict[str, Da
 
 
 def feature_view(star: Star) -> DataFrame:
-    sizes = {d.name: star.n_combinations for d in KEYED_DIMENSIONS}
-    return feature_rows(star.fact, star.dim_customer, star.dimensions, sizes)
+    """The star of one load joined back into wide rows. Within a load the
+    key map pairs each combination of the four surrogate keys with exactly
+    one combination of the eleven names they stand for, so one lookup by
+    the four keys replaces the four dimension joins."""
+    names = star.key_map.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in SURROGATE_KEYS]))
+    wide = (star.fact.join(star.dim_customer, "customer_id")
+            .join(broadcast_if_small(names, star.n_combinations), list(SURROGATE_KEYS)))
+    return wide.select(
+        "customer_id", F.col("churn").cast("int").alias("churn"), "tenure", "monthly_charges",
+        "total_charges", *CUSTOMER_ATTRIBUTES, "contract", "paperless_billing", "payment_method",
+        "internet_service", *SERVICE_FLAGS).select(*FEATURE_COLUMNS)
 
 
 def _star_sql(select: str) -> str:
