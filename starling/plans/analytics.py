@@ -120,7 +120,7 @@ def churn_lift_by_service(features: DataFrame) -> DataFrame:
                           _rate(F.col("rate_with"), F.col("rate_without")).alias("lift"))
 
 
-# --- reference SQL over the star rebuilt in SQL ----------------------------------------
+# --- the same results stated in SQL (DuckDB), over the star rebuilt in SQL ---------------
 
 def _over_features(select: str) -> str:
     return f"WITH {sqlparts.star_ctes()} {select}"

@@ -178,7 +178,7 @@ def approx_top_payment_methods(changes: DataFrame, min_share: float = 0.01) -> D
             .select(F.col("PaymentMethod").alias("payment_method"), "est_changes"))
 
 
-# --- reference SQL ----------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB) ------------------------------------------
 
 _DEDUP = ("dedup AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) "
           "AS rn FROM subscriber_changes) WHERE rn = 1)")

@@ -1,9 +1,8 @@
 """Cleaning: raw extract text -> typed subscriber rows.
 
-Order matters and follows the loader this warehouse replaces: null tokens
-first, then parse; total charges are read leniently, forced to 0 at tenure 0
-(even over a valid total), and only then imputed from monthly charge times
-tenure.
+Order matters: null tokens first, then parse; total charges are read
+leniently, forced to 0 at tenure 0 (even over a valid total), and only then
+imputed from monthly charge times tenure.
 """
 
 from __future__ import annotations

@@ -144,7 +144,7 @@ def point_in_time_features(changes: DataFrame, snapshots: DataFrame) -> DataFram
                          "churn", "tenure", "monthly_charges", "contract")
 
 
-# --- reference SQL ----------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB) ------------------------------------------
 
 SNAPSHOT_ROW_COUNTS_SQL = (
     "SELECT as_of_date, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers, "

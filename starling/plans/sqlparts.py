@@ -1,5 +1,5 @@
-"""Pieces of DuckDB SQL shared by the reference queries that the tests run
-next to the Spark plans. They restate the cleaning rules in plain SQL."""
+"""Pieces of DuckDB SQL shared by the SQL statements that restate each
+query's result; the tests run them next to the Spark plans."""
 
 from __future__ import annotations
 

@@ -182,7 +182,7 @@ def raise_if_any(df: DataFrame, what: str, limit: int = 5) -> None:
         raise LoadRejected(f"{what}: e.g. {[tuple(r) for r in sample]}")
 
 
-# --- reference SQL -------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB) ------------------------------------------
 
 _CLEAN = sqlparts.clean_cte()
 

@@ -50,8 +50,8 @@ RENAME = {
     "Churn": "churn",
 }
 
-# Exact, untrimmed strings that the CSV reader of the original loader treats
-# as missing values (the default NA list of pandas' read_csv).
+# Exact, untrimmed strings that count as missing values (the default
+# missing-value list of pandas' read_csv, which the extracts were written for).
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",

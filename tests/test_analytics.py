@@ -28,7 +28,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name):
+def test_matches_its_sql(spark, name):
     folder = data_dir("sf0.01")
     fn, sql = CASES[name]
     assert_same_rows(to_pandas(fn(spark, folder)), run_duckdb(folder, sql))

@@ -18,7 +18,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_its_sql(spark, name, scale):
     folder = data_dir(scale)
     fn, sql = CASES[name]
     assert_same_rows(to_pandas(fn(spark, folder)), run_duckdb(folder, sql))
