@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.joins import broadcast_if_small
+from starling.operators.lineage import cut_lineage
 
 
 def rank_descending(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
@@ -49,4 +50,6 @@ def top_k_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str = "rank
     hist = kept.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(F.col(value_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(value_col, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(rank_col))
-    return kept.join(F.broadcast(ranks), value_col)
+    result = cut_lineage(kept.join(F.broadcast(ranks), value_col))
+    present.unpersist()
+    return result
