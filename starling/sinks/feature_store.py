@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,10 +72,10 @@ class FeatureStore:
         for i, check in enumerate(checks or []):
             guarded = guarded.where(F.when(check, F.lit(True)).otherwise(
                 F.raise_error(F.lit(f"snapshot row breaks check {i}"))))
-        obs = Observation(f"snapshot_rows_{uuid.uuid4().hex[:8]}")
-        (guarded.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(self.path))
-        n = int(obs.get["n"])
+        (guarded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("as_of_date").parquet(self.path))
+        # Counted from the footers of the date's files (the other dates are pruned).
+        n = self.read_date(d).count()
         if n == 0:
             self.delete_date(d)
         return n

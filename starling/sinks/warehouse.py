@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,20 +77,20 @@ class Warehouse:
                 on_table_written: Callable[[str, int], None] | None = None) -> tuple[str, dict[str, int]]:
         """Write the six tables as a new load, then commit it.
 
-        The dimensions are written first (concurrently), then the fact. Each
-        write counts its rows on the way through, so no second pass is
-        needed for the report. ``on_table_written`` is told after each table.
+        The dimensions are written first (concurrently), then the fact. Row
+        counts for the report are read from the written files' footers, not
+        by a second pass over the data. ``on_table_written`` is told after
+        each table.
         """
         now = _dt.datetime.now(_dt.timezone.utc)
         load_id = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         counts: dict[str, int] = {}
 
         def write(name: str) -> int:
-            obs = Observation(f"rows_{name}_{load_id.replace('-', '_')}")
-            df = tables[name].select(*WAREHOUSE_SCHEMAS[name].fieldNames())
-            df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-                self.table_path(load_id, name))
-            return int(obs.get["n"])
+            path = self.table_path(load_id, name)
+            tables[name].select(*WAREHOUSE_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(path)
+            # Row counts come from the Parquet footers of the files just written.
+            return self.spark.read.parquet(path).count()
 
         # The dimensions are small and independent: submit their jobs together.
         dims = [n for n in WAREHOUSE_TABLES if n != "fact_customer_churn"]

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def connection_from_env(env: dict[str, str] | None = None) -> tuple[str, dict[str, str]]:
@@ -56,14 +55,13 @@ def export_table(df: DataFrame, url: str, table: str, properties: dict[str, str]
 
 def export_warehouse(tables: dict[str, DataFrame], store: DataFrame, url: str, properties: dict[str, str],
                      warehouse_schema: str = "dw", store_schema: str = "fs", batch_size: int = 2000) -> dict[str, int]:
-    """Copy the six warehouse tables (dimensions first) and the feature store;
-    returns rows written per table, counted during the write."""
-    from pyspark.sql import Observation
+    """Copy the six warehouse tables (dimensions first) and the feature store
+    (tables read from Parquet, so counting them reads only file footers);
+    returns the rows of each table copied."""
     written = {}
     targets = [(f"{warehouse_schema}.{n}", df) for n, df in tables.items()]
     targets.append((f"{store_schema}.customer_features_snapshot", store))
     for name, df in targets:
-        obs = Observation(f"jdbc_{name.replace('.', '_')}")
-        export_table(df.observe(obs, F.count(F.lit(1)).alias("n")), url, name, properties, batch_size=batch_size)
-        written[name] = int(obs.get["n"])
+        export_table(df, url, name, properties, batch_size=batch_size)
+        written[name] = df.count()
     return written
