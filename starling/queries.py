@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from starling.jobs import churn_jobs
 
 from starling.plans import analytics, changes, cleaning, model, snapshots, star, validation
-from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
 from starling.streaming import feeds
@@ -132,57 +131,17 @@ def change_record_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- jobs: warehouse load and feature snapshots ---------------------------------------
 
-def _workspace(spark: SparkSession, name: str) -> tuple[Warehouse, FeatureStore]:
-    root = new_run_dir(spark, name)
-    return Warehouse(spark, f"{root}/warehouse"), FeatureStore(spark, f"{root}/feature_store")
-
-
-def _store_with_history(spark: SparkSession, folder: str, store: FeatureStore) -> FeatureStore:
-    """A fresh store holding the snapshots that earlier runs stored."""
-    store.create()
-    store.append(read_snapshots(spark, folder))
-    return store
-
-
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the extract and publish the six-table star; rows per table."""
-    warehouse, _ = _workspace(spark, "load_warehouse")
+    """Validate the extract and publish the six-table star into a new
+    warehouse folder below the shared checkpoint folder; rows per table."""
+    warehouse = Warehouse(spark, f"{new_run_dir(spark, 'load_warehouse')}/warehouse")
     return churn_jobs.load_warehouse(spark, read_extract(spark, folder), warehouse)
 
 
-def build_feature_snapshot(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    """Load the warehouse, stamp today's (or ``as_of``) feature rows and
-    replace that date in a store holding the earlier snapshots; the rows
-    stored for the date."""
-    warehouse, store = _workspace(spark, "build_feature_snapshot")
-    churn_jobs.load_warehouse(spark, read_extract(spark, folder), warehouse)
-    _store_with_history(spark, folder, store)
-    d, _ = churn_jobs.build_feature_snapshot(spark, warehouse, store, as_of)
-    return store.read_date(d)
-
-
-def run_churn_jobs(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    """Load, then snapshot; the whole feature store afterwards."""
-    warehouse, store = _workspace(spark, "run_churn_jobs")
-    _store_with_history(spark, folder, store)
-    return churn_jobs.run_churn_jobs(spark, read_extract(spark, folder), warehouse, store, as_of)
-
-
 def _latest_stored_date(snapshots: DataFrame):
     return snapshots.agg(F.max("as_of_date").alias("d")).first()["d"]
 
 
-def delete_snapshot_date(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    """Remove one date (the latest stored one unless ``as_of`` is given) from
-    a store holding the earlier snapshots; the store afterwards."""
-    _, store = _workspace(spark, "delete_snapshot_date")
-    _store_with_history(spark, folder, store)
-    d = as_of or _latest_stored_date(read_snapshots(spark, folder))
-    if d is not None:
-        store.delete_date(d)
-    return store.read()
-
-
 def read_snapshot_date(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Every customer's stored feature row on one date (the latest stored
     one unless ``as_of`` is given)."""
@@ -359,16 +318,6 @@ def approx_top_payment_methods_in_changes(spark: SparkSession, folder: str) -> D
     return changes.approx_top_payment_methods(read_changes(spark, folder))
 
 
-def refresh_warehouse_from_changes(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    """Merge the feed into the extract, reload the star and replace the
-    snapshot date; rows per published table. Fails, publishing nothing,
-    when the merged records break a load rule."""
-    warehouse, store = _workspace(spark, "refresh_warehouse_from_changes")
-    _store_with_history(spark, folder, store)
-    return churn_jobs.refresh_warehouse_from_changes(
-        spark, read_extract(spark, folder), read_changes(spark, folder), warehouse, store, as_of)
-
-
 # --- streaming jobs over the change feed ------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
