@@ -156,3 +156,22 @@ def refresh_warehouse_from_changes(spark: SparkSession, raw: DataFrame, changes:
     counts = load_warehouse(spark, merged_as_extract(merged), warehouse)
     build_feature_snapshot(spark, warehouse, store, as_of)
     return counts
+
+
+# --- the same results stated in SQL (DuckDB) ------------------------------------------
+
+def _star_sql(select: str) -> str:
+    from starling.plans import sqlparts
+    return f"WITH {sqlparts.star_ctes()} {select}"
+
+
+LOAD_WAREHOUSE_SQL = _star_sql(
+    "SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM d_customer "
+    "UNION ALL SELECT 'dim_contract', count(*) FROM d_contract "
+    "UNION ALL SELECT 'dim_payment_method', count(*) FROM d_payment "
+    "UNION ALL SELECT 'dim_internet_service', count(*) FROM d_internet "
+    "UNION ALL SELECT 'dim_service_bundle', count(*) FROM d_bundle "
+    "UNION ALL SELECT 'fact_customer_churn', count(*) FROM fact")
+
+# Rows written for a snapshot of today's date (the default date).
+BUILD_FEATURE_SNAPSHOT_SQL = _star_sql("SELECT current_date AS as_of_date, * FROM features")

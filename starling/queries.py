@@ -400,3 +400,7 @@ def tune_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 def explain_churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer and global feature attributions of the churn model."""
     return model.explain_churn_drivers(_features(spark, folder))
+
+
+READ_SNAPSHOT_DATE_SQL = (
+    "SELECT * FROM feature_snapshots WHERE as_of_date = (SELECT max(as_of_date) FROM feature_snapshots)")

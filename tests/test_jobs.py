@@ -153,3 +153,17 @@ def test_feature_plan_broadcasts_dimensions_without_python(spark, extract):
     plan = feature_view(build_star(clean_subscribers(extract)))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_load_counts_and_snapshot_rows_match_their_sql(spark, extract):
+    from conftest import assert_same_rows, run_duckdb, to_pandas
+    from starling import queries
+    folder = data_dir("sf0.01")
+    assert_same_rows(to_pandas(queries.load_warehouse(spark, folder)),
+                     run_duckdb(folder, churn_jobs.LOAD_WAREHOUSE_SQL))
+    assert_same_rows(to_pandas(queries.read_snapshot_date(spark, folder)),
+                     run_duckdb(folder, queries.READ_SNAPSHOT_DATE_SQL))
+    wh, store = _fresh(spark)
+    churn_jobs.load_warehouse(spark, read_extract(spark, folder), wh)
+    d, _ = churn_jobs.build_feature_snapshot(spark, wh, store)
+    assert_same_rows(to_pandas(store.read_date(d)), run_duckdb(folder, churn_jobs.BUILD_FEATURE_SNAPSHOT_SQL))
