@@ -85,3 +85,30 @@ def test_approx_top_payment_methods_bounds(spark):
             assert value in got and abs(got[value] - n) <= 0.001 * total
         if n < 0.005 * total:
             assert value not in got
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_neighbor_plan_range_partitions_instead_of_one_task_per_key(spark):
+    df = spark.createDataFrame(_rows(), "key string, t int, id long, v int")
+    out = neighbor_within_key(df, "key", ["t", "id"], ["v"], "nb")
+    out.count()
+    plan = _plan(out).lower()
+    # Rows are split by (key, order) ranges; the only single-partition step
+    # is the boundary table, one row per partition.
+    assert "rangepartitioning(key" in plan
+
+
+def test_core_plans_stay_in_the_jvm(spark):
+    folder = data_dir("sf0.001")
+    for df in (queries.clean_subscribers(spark, folder), queries.feature_view(spark, folder),
+               queries.latest_change_per_customer(spark, folder), queries.churn_transitions(spark, folder)):
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_change_aggregations_combine_before_the_shuffle(spark):
+    plan = _plan(queries.latest_change_per_customer(spark, data_dir("sf0.001")))
+    assert "partial_max_by" in plan and "partial_min_by" in plan
