@@ -253,3 +253,24 @@ class ChurnAlertJob:
         latest = rows.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
         live = rows.join(latest, ["customer_id", "batch_id"], "left_semi")
         return live.where(F.col("change_id").isNotNull()).select("change_id", "customer_id", "changed_at", "source")
+
+
+# --- the final sink contents stated in SQL (DuckDB) --------------------------------------
+
+def _with_first_copies(select: str) -> str:
+    dedup = ("dedup AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id "
+             "ORDER BY received_at) AS rn FROM subscriber_changes) WHERE rn = 1)")
+    return f"WITH {dedup} {select}"
+
+
+STREAM_SUBSCRIBER_STATE_SQL = _with_first_copies(
+    "SELECT customerID AS customer_id, change_id, changed_at, " + ", ".join(RAW_ATTRIBUTES) + " FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY changed_at DESC, change_id DESC) AS r "
+    "FROM dedup) WHERE r = 1 AND op <> 'D'")
+
+STREAM_DEDUPE_CHANGES_SQL = _with_first_copies(
+    "SELECT change_id, customerID, op, changed_at, received_at FROM dedup")
+
+STREAM_CHANGE_COUNTS_HOURLY_SQL = _with_first_copies(
+    "SELECT date_trunc('hour', changed_at) AS window_start, op, count(*) AS n_changes, "
+    "count(DISTINCT customerID) AS n_customers FROM dedup GROUP BY 1, 2")
