@@ -2,20 +2,22 @@
 
 from starling.functions.cleaning import (
     churn_label,
-    fits_number,
-    fits_whole_number,
-    lenient_number,
+    is_number_text,
     null_tokens_to_null,
-    number_or_fail,
-    repaired_total,
+    parsed_is_number,
+    parsed_is_whole,
+    parsed_number_or_fail,
+    parsed_number_or_null,
+    parsed_whole_or_fail,
+    parsed_whole_or_null,
     resolve_date,
     strip,
     utc_date,
-    whole_number_or_fail,
+    with_parsed_numbers,
 )
 
 __all__ = [
-    "churn_label", "fits_number", "fits_whole_number", "lenient_number",
-    "null_tokens_to_null", "number_or_fail", "repaired_total", "resolve_date",
-    "strip", "utc_date", "whole_number_or_fail",
+    "churn_label", "is_number_text", "null_tokens_to_null", "parsed_is_number", "parsed_is_whole",
+    "parsed_number_or_fail", "parsed_number_or_null", "parsed_whole_or_fail", "parsed_whole_or_null",
+    "resolve_date", "strip", "utc_date", "with_parsed_numbers",
 ]

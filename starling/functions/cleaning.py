@@ -1,5 +1,9 @@
 """Column expressions that turn landed text into typed values.
 
+Numeric text is parsed in two staged projections (``with_parsed_numbers``)
+so each value is stripped and matched once; the ``parsed_*`` expressions
+then read those columns.
+
 All of them are built-in Spark expressions, so they run inside whole-stage
 code generation; none needs a Python UDF.
 """
@@ -34,60 +38,11 @@ def is_number_text(c: Column | str) -> Column:
     return _col(c).rlike(NUMBER_PATTERN)
 
 
-def lenient_number(c: Column | str) -> Column:
-    """Parse a number from padded text; anything that is not a number is null."""
-    s = strip(null_tokens_to_null(c))
-    return F.when(is_number_text(s), s.try_cast("double"))
-
-
-def number_or_fail(c: Column | str, column_name: str) -> Column:
-    """A number, null for null tokens; any other text fails the query."""
-    s = strip(null_tokens_to_null(c))
-    return (F.when(s.isNull(), F.lit(None).cast("double"))
-            .when(is_number_text(s), s.try_cast("double"))
-            .otherwise(F.raise_error(F.concat(
-                F.lit(f"{column_name} is not a number: "), F.coalesce(_col(c), F.lit(""))))))
-
-
-def fits_whole_number(c: Column | str) -> Column:
-    """True when the text (null tokens removed, stripped) is a whole number
-    within int range, such as '3' or '3.0'; null when the value is null."""
-    s = strip(null_tokens_to_null(c))
-    d = F.when(is_number_text(s), s.try_cast("double"))
-    ok = d.isNotNull() & (d == F.floor(d)) & d.between(INT_MIN, INT_MAX)
-    return F.when(s.isNotNull(), F.coalesce(ok, F.lit(False)))
-
-
-def fits_number(c: Column | str) -> Column:
-    """True when the text (null tokens removed, stripped) is a number; null when null."""
-    s = strip(null_tokens_to_null(c))
-    return F.when(s.isNotNull(), is_number_text(s))
-
-
-def whole_number_or_fail(c: Column | str, column_name: str) -> Column:
-    """An int from text such as '3' or '3.0'; other text fails the query."""
-    s = strip(null_tokens_to_null(c))
-    d = F.when(is_number_text(s), s.try_cast("double"))
-    ok = d.isNotNull() & (d == F.floor(d)) & d.between(INT_MIN, INT_MAX)
-    return (F.when(s.isNull(), F.lit(None).cast("int"))
-            .when(ok, d.cast("int"))
-            .otherwise(F.raise_error(F.concat(
-                F.lit(f"{column_name} is not a whole number: "), F.coalesce(_col(c), F.lit(""))))))
-
-
 def churn_label(c: Column | str) -> Column:
     """1 when the stripped, lower-cased text is 'yes'; otherwise 0, null included."""
     return F.lower(strip(_col(c))).eqNullSafe("yes").cast("short")
 
 
-def repaired_total(total_text: Column | str, tenure: Column, monthly: Column) -> Column:
-    """Total charges as loaded: read leniently, forced to 0 at tenure 0, then
-    imputed as monthly charge times tenure when still null."""
-    read = lenient_number(total_text)
-    zeroed = F.when(tenure == 0, F.lit(0.0)).otherwise(read)
-    return F.coalesce(zeroed, monthly * tenure)
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -1,9 +1,7 @@
-"""Join helpers: size-checked broadcasts, null-safe lookups and an as-of join."""
+"""Join helper: broadcast a side only when its counted size is small."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +16,3 @@ def broadcast_if_small(df: DataFrame, n_rows: int | None, limit: int = BROADCAST
     if n_rows is not None and n_rows <= limit:
         return F.broadcast(df)
     return df
-
-
-def null_safe_lookup(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str, ...],
-                     take: list[str] | tuple[str, ...], how: str = "left") -> DataFrame:
-    """Join ``right``'s ``take`` columns onto ``left`` where all ``keys`` are
-    equal, a null matching a null."""
-    r = right.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], *take)
-    cond = reduce(lambda a, b: a & b,
-                  [left[k].eqNullSafe(r[f"_k_{i}"]) for i, k in enumerate(keys)])
-    return left.join(r, cond, how).drop(*[f"_k_{i}" for i in range(len(keys))])
