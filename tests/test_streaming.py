@@ -109,3 +109,31 @@ def test_alerts_equal_batch_transitions(spark, feed):
     got = _run(job, spark, landing)
     want = changes.churn_transitions(read_extract(spark, folder), changes.dedupe_changes(read_changes(spark, folder)))
     _same(got.select(*want.columns), want)
+
+
+def _write_changes(spark, path, rows):
+    from starling.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
+    full = [r + (None,) * len(RAW_ATTRIBUTES) for r in rows]
+    spark.createDataFrame(full, CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_watermark_closes_windows_and_drops_later_changes(spark):
+    import datetime as dt
+    # Made-up change messages for this test: one per hour, then a change for
+    # an already closed hour that arrives after the watermark passed it.
+    t = dt.datetime(2027, 1, 2, 10, 0)
+    landing = tempfile.mkdtemp(prefix="late-")
+    first = [(i, "c1", "U", t + dt.timedelta(hours=i, minutes=5), t + dt.timedelta(hours=i, minutes=6), "crm")
+             for i in range(6)]
+    _write_changes(spark, f"{landing}/a", first)
+    late = [(100, "c2", "U", t + dt.timedelta(minutes=30), t + dt.timedelta(hours=9), "crm"),
+            (101, "c3", "U", t + dt.timedelta(hours=7), t + dt.timedelta(hours=7, minutes=1), "crm")]
+    root = tempfile.mkdtemp(prefix="late-run-")
+    job = feeds.WatermarkCountsJob(spark, f"{root}/sink", f"{root}/ck", delay="2 hours")
+    job.start(feeds.read_change_stream(spark, f"{landing}/a")).awaitTermination()
+    _write_changes(spark, f"{landing}/a", late)
+    job.start(feeds.read_change_stream(spark, f"{landing}/a")).awaitTermination()
+    counts = {r["window_start"].hour: r["n_changes"] for r in job.current().collect()}
+    assert counts.get(10) == 1          # the late 10:30 change was dropped
+    assert set(counts) <= set(range(10, 18))
+    assert all(n == 1 for n in counts.values())
