@@ -130,39 +130,40 @@ class DedupeJob:
 
 # --- hourly counts, late rows included ----------------------------------------------------
 
-CUSTOMER_HOUR_SCHEMA = T.StructType([
+HOURLY_INCREMENT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("op", T.StringType()),
     T.StructField("customerID", T.StringType()), T.StructField("n_changes", T.LongType())])
 
 
-def customer_hour_counts(changes: DataFrame) -> DataFrame:
-    """Distinct changes per (UTC hour of event time, op, customer): change
-    ids are de-duplicated in the state store first, so repeated deliveries
-    count once; the partial aggregation before the shuffle keeps a busy
-    customer's rows from piling up in one task."""
+def hourly_increments(first_seen: DataFrame) -> DataFrame:
+    """New distinct changes of one micro-batch per (UTC hour of event time,
+    op, customer); partial aggregation keeps a busy customer's rows from
+    piling up in one task."""
     window_start = F.window("changed_at", "1 hour").start.alias("window_start")
-    return (changes.dropDuplicates(["change_id"])
-            .groupBy(window_start, "op", "customerID").agg(F.count(F.lit(1)).alias("n_changes")))
+    return first_seen.groupBy(window_start, "op", "customerID").agg(F.count(F.lit(1)).alias("n_changes"))
 
 
 class HourlyCountsJob:
-    """Per hour and op: distinct changes and distinct customers. The sink
-    keeps a count per (hour, op, customer), upserted as late rows arrive;
-    the hourly totals are a roll-up of it."""
+    """Per hour and op: distinct changes and distinct customers, late rows
+    included. Change ids are de-duplicated in the state store (first copy
+    kept, as in ``DedupeJob``); each micro-batch appends its new changes'
+    counts per (hour, op, customer), and the totals are a roll-up of those
+    increments, so a late change updates its own hour."""
 
     def __init__(self, spark: SparkSession, sink_path: str, checkpoint: str):
-        self.table = UpsertTable(spark, sink_path, CUSTOMER_HOUR_SCHEMA, ["window_start", "op", "customerID"])
+        self.table = AppendTable(spark, sink_path, HOURLY_INCREMENT_SCHEMA)
         self.checkpoint = checkpoint
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write_batch(batch, batch_id)
+        self.table.write_batch(hourly_increments(newly_seen(batch)), batch_id)
 
     def start(self, changes: DataFrame, available_now: bool = True) -> StreamingQuery:
-        return _start(customer_hour_counts(changes), self.process_batch, self.checkpoint, available_now)
+        return _start(first_copies(changes, FIRST_COPY_SCHEMA.fieldNames()), self.process_batch,
+                      self.checkpoint, available_now)
 
     def current(self) -> DataFrame:
         return (self.table.read().groupBy("window_start", "op")
-                .agg(F.sum("n_changes").alias("n_changes"), F.count(F.lit(1)).alias("n_customers")))
+                .agg(F.sum("n_changes").alias("n_changes"), F.count_distinct("customerID").alias("n_customers")))
 
 
 # --- hourly counts closed by a watermark ----------------------------------------------------
