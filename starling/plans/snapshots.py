@@ -117,6 +117,26 @@ def customer_churn_history(snapshots: DataFrame) -> DataFrame:
         F.min(F.when(_churned(), F.col("as_of_date"))).alias("first_churn_date"))
 
 
+def cohort_retention(snapshots: DataFrame) -> DataFrame:
+    """Retention by cohort: customers grouped by the first stored date they
+    appear on; for that date and every later stored date, how many of the
+    cohort are present and how many of those are flagged churned.
+
+    The first date per customer is a partially aggregated ``min``; rows are
+    joined back on customer id (unique on that side) and counted per
+    (cohort, date); cohort sizes come from the cohort's own date."""
+    firsts = snapshots.groupBy("customer_id").agg(F.min("as_of_date").alias("cohort_date"))
+    present = (snapshots.select("customer_id", "as_of_date", "churn").join(firsts, "customer_id")
+               .groupBy("cohort_date", "as_of_date")
+               .agg(F.count_distinct("customer_id").alias("customers_present"),
+                    F.count_distinct(F.when(F.col("churn") == 1, F.col("customer_id"))).alias("churned")))
+    sizes = present.where(F.col("as_of_date") == F.col("cohort_date")).select(
+        "cohort_date", F.col("customers_present").alias("cohort_size"))
+    return (present.join(sizes, "cohort_date")
+            .select("cohort_date", "as_of_date", "cohort_size", "customers_present", "churned",
+                    (F.col("customers_present") / F.col("cohort_size")).alias("retention_rate")))
+
+
 def point_in_time_features(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each change with the customer's latest snapshot on or before the
     change's UTC date (an as-of join).
@@ -208,3 +228,12 @@ POINT_IN_TIME_FEATURES_SQL = (
     "SELECT m.change_id, m.customer_id, m.changed_at, k.as_of_date, s.churn, s.tenure, s.monthly_charges, "
     "s.contract FROM m LEFT JOIN k ON k.change_id = m.change_id LEFT JOIN feature_snapshots s "
     "ON s.customer_id = m.customer_id AND s.as_of_date = k.as_of_date")
+
+COHORT_RETENTION_SQL = (
+    "WITH f AS (SELECT customer_id, min(as_of_date) AS cohort_date FROM feature_snapshots GROUP BY customer_id), "
+    "p AS (SELECT f.cohort_date, s.as_of_date, count(DISTINCT s.customer_id) AS customers_present, "
+    "count(DISTINCT CASE WHEN s.churn = 1 THEN s.customer_id END) AS churned "
+    "FROM feature_snapshots s JOIN f ON f.customer_id = s.customer_id GROUP BY 1, 2) "
+    "SELECT p.cohort_date, p.as_of_date, z.customers_present AS cohort_size, p.customers_present, p.churned, "
+    "p.customers_present / z.customers_present AS retention_rate FROM p "
+    "JOIN p z ON z.cohort_date = p.cohort_date AND z.as_of_date = p.cohort_date")

@@ -258,6 +258,11 @@ def customer_churn_history(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.customer_churn_history(read_snapshots(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-seen cohort still present at every later stored date."""
+    return snapshots.cohort_retention(read_snapshots(spark, folder))
+
+
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every change with the customer's latest snapshot taken on or before its date."""
     return snapshots.point_in_time_features(read_changes(spark, folder), read_snapshots(spark, folder))

@@ -13,6 +13,7 @@ CASES = {
                                    snapshots.POPULATION_STABILITY_INDEX_SQL),
     "customer_churn_history": (queries.customer_churn_history, snapshots.CUSTOMER_CHURN_HISTORY_SQL),
     "point_in_time_features": (queries.point_in_time_features, snapshots.POINT_IN_TIME_FEATURES_SQL),
+    "cohort_retention": (queries.cohort_retention, snapshots.COHORT_RETENTION_SQL),
 }
 
 
