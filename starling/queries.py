@@ -294,8 +294,12 @@ def apply_subscriber_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 history of every customer's raw record."""
-    return changes.customer_scd2_history(read_extract(spark, folder), _deduped(spark, folder))
+    """Type-2 history of every customer's raw record, stored as a table;
+    the stored table."""
+    history = changes.customer_scd2_history(read_extract(spark, folder), _deduped(spark, folder))
+    path = f"{new_run_dir(spark, 'customer_scd2_history')}/customer_history"
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
