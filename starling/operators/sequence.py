@@ -34,12 +34,9 @@ def neighbor_within_key(df: DataFrame, key: str, order: list[str], values: list[
     payload = F.struct(*[F.col(v) for v in values])
 
     w = Window.partitionBy("_part", key).orderBy(*order)
-    if direction == "previous":
-        inner = F.lag(payload).over(w)
-        edge = F.row_number().over(w) == 1
-    else:
-        inner = F.lead(payload).over(w)
-        edge = F.row_number().over(w.orderBy(*[F.col(c).desc() for c in order])) == 1
+    # The payload struct is never null, so a null lag/lead marks the first
+    # (or last) row of a slice: the rows that look across the boundary.
+    inner = F.lag(payload).over(w) if direction == "previous" else F.lead(payload).over(w)
 
     ends = ranged.groupBy("_part").agg(
         F.min_by(F.struct(F.col(key).alias("k"), payload.alias("v")), sort_key).alias("_first"),
@@ -50,7 +47,7 @@ def neighbor_within_key(df: DataFrame, key: str, order: list[str], values: list[
     else:
         bounds = ends.select("_part", F.lead("_first").over(by_part).alias("_b"))
 
-    sliced = ranged.withColumn("_inner", inner).withColumn("_edge", edge)
+    sliced = ranged.withColumn("_inner", inner).withColumn("_edge", F.col("_inner").isNull())
     joined = sliced.join(F.broadcast(bounds), "_part", "left")
     across = F.when(F.col("_edge") & (F.col("_b.k") == F.col(key)), F.col("_b.v"))
     return (joined.withColumn(out, F.coalesce(F.col("_inner"), across))
