@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,21 +149,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) ->
     The documents are read once per BLOCK_BYTES of benchmark text and never
     shuffled.
     """
-    passages = benchmark.select("item_id", F.trim(F.col("text").cast("string")).cast("binary").alias("text")).where(
-        F.octet_length("text") >= MIN_PASSAGE_BYTES)
-    total = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / BLOCK_BYTES))
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits int"
     found = None
-    for block in range(blocks):
-        items = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    for items in _blocks(benchmark):
         leaks = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
             _searcher(items, edit_rate), schema)
         found = leaks if found is None else found.unionAll(leaks)
     return found
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) -> DataFrame:
+    """The documents, with all their columns, in which find_leaks finds nothing."""
+    for items in _blocks(benchmark):
+        texts = items["text"].to_pylist()
+
+        @F.pandas_udf("boolean")
+        def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            passages = Passages(texts, edit_rate)
+            for batch in batches:
+                yield pd.Series([not (text and texts and passages.find(text)) for text in batch], dtype=bool)
+
+        docs = docs.where(clean(F.col("text").cast("binary")))
+    return docs
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
+    """The passages to search for, in tables of about BLOCK_BYTES of text."""
+    passages = benchmark.select("item_id", F.trim(F.col("text").cast("string")).cast("binary").alias("text")).where(
+        F.octet_length("text") >= MIN_PASSAGE_BYTES)
+    total = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(total / BLOCK_BYTES))
+    for block in range(blocks):
+        yield passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+
+
 def _searcher(items: pa.Table, edit_rate: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages(items["text"].to_pylist(), edit_rate)

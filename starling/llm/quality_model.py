@@ -114,6 +114,12 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
+    """The documents, with all their columns, that score 0.5 or more."""
+    weights = train(learning_rows(docs, labels, max_rows))
+    return docs.where(quality_score(F.col("text"), weights) >= 0.5)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
     """Quality of every document by a model that has not seen the held-out third.
 

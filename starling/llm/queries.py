@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import (decontamination, language_model, packed_ids, packing, quality_model, quality_rules, secrets,
-                          sharding, warc)
+                          sharding, similarity_join, warc)
 from starling.sources.tables import read_table
 from starling.workspace import new_run_dir
 
@@ -55,6 +55,11 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, by five-word shingles."""
+    return similarity_join.duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and the verdict of learned rules."""
     judged = quality_rules.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.tokens import read_tokenizer_file
@@ -118,3 +118,10 @@ def redacted(text: Column, vocabulary: str = "byte_bpe_50k.tiktoken", folder: st
             yield pd.Series(out, dtype=object)
 
     return redact(text)
+
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """The documents with their secrets masked and, if there is an n_chars
+    column, the new lengths in it."""
+    masked = docs.withColumn("text", redacted(F.col("text")))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
