@@ -1,11 +1,10 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Texts are sequences of word pieces. Every context of two pieces is a
-restaurant whose customers are the pieces seen after it; each table it opens
-sends a customer to the restaurant of the shorter context, which all contexts
-ending in that piece share, and that one to the restaurant without context.
-Seatings are sampled by Gibbs sweeps, and the predictive probabilities of the
-samples are averaged.
+Every word that another word can follow is a restaurant whose customers are the
+words seen after it. Each table it opens sends a customer to the restaurant
+without context, the parent that all share. Seatings are sampled by Gibbs sweeps,
+and the predictive probabilities of the samples are averaged. Words outside the
+vocabulary are one dish there, and are told apart by their own counts.
 """
 
 from __future__ import annotations
@@ -19,36 +18,63 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.tokens import read_tokenizer_file, word_ids
+from starling.llm.batches import by_size
 from starling.operators.lineage import cut_lineage
 
-# Piece ids take 16 bits; the last two mark a text's start and end.
+# Dishes are numbered in 16 bits; the last three mark other words, and a text's start and end.
 BITS = 16
-START, END = (1 << BITS) - 2, (1 << BITS) - 1
-DISCOUNT = (0.4, 0.7, 0.8)
-STRENGTH = (5.0, 1.0, 0.5)
+RARE, START, END = (1 << BITS) - 3, (1 << BITS) - 2, (1 << BITS) - 1
+VOCABULARY_SIZE = RARE
+DISCOUNT = (0.5, 0.8)
+STRENGTH = (5.0, 1.0)
 
 
-def trigrams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of all texts, one for each piece and each text's end, as
-    48-bit numbers, and the text that each belongs to."""
-    marks = [np.array([START, START]), np.array([END])]
-    ids = [part for p in pieces for part in (marks[0], np.frombuffer(p, "<u4"), marks[1])]
-    flat = np.concatenate(ids).astype(np.int64) if ids else np.zeros(0, np.int64)
-    sizes = np.array([len(p) // 4 + 3 for p in pieces], np.int64)
-    text = np.repeat(np.arange(len(pieces)), sizes)
-    keys = (flat[:-2] << 2 * BITS) | (flat[1:-1] << BITS) | flat[2:]
-    inside = text[2:] == text[:-2]
-    return keys[inside], text[2:][inside]
+def split_words(text: bytes | None) -> list[bytes]:
+    return text.lower().split() if text else []
 
 
-def count_trigrams(texts: DataFrame, definition: bytes) -> DataFrame:
-    """How often each trigram occurs in column ``text`` (binary): gram, n."""
+def bigrams(texts: list[bytes | None], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """(previous word, word) of every word and text end, as 32-bit numbers, and
+    the text that each belongs to."""
+    dishes = []
+    for text in texts:
+        dishes.append(START)
+        dishes += [vocabulary.get(word, RARE) for word in split_words(text)]
+        dishes.append(END)
+    dish = np.array(dishes, np.int64)
+    text = np.cumsum(dish == START) - 1
+    return ((dish[:-1] << BITS) | dish[1:])[dish[1:] != START], text[dish != START]
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Exact counts of the words in column ``text`` (binary), and of the text
+    ends as the empty word: word, n and a 64-bit hash, key."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[bytes, int] = {}
+            for text in batch.column(0).to_pylist():
+                for word in (*split_words(text), b""):
+                    seen[word] = seen.get(word, 0) + 1
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64()),
+                                              pa.array(word_keys(seen))], names=["word", "n", "key"])
+
+    return (texts.select("text").mapInArrow(count, "word binary, n long, key long").groupBy("key")
+            .agg(F.first("word").alias("word"), F.sum("n").alias("n")))
+
+
+def word_keys(words: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def count_bigrams(texts: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """How often each bigram occurs in column ``text`` (binary): gram, n."""
+    shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, _ = trigrams(list(word_ids(definition).encode_batch(batch.column(0).to_pylist())))
-            gram, n = np.unique(keys, return_counts=True)
+            parts = [bigrams(part.column(0).to_pylist(), shipped.value)[0] for part in by_size(batch, 0)]
+            gram, n = np.unique(np.concatenate(parts), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
 
     return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -96,7 +122,7 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, (sorted_keys[at] == wanted) if len(sorted_keys) else np.zeros(len(wanted), bool)
 
 
-class PieceModel:
+class WordModel:
     """Averaged predictive probabilities: per context length, sorted dishes with
     their shares and sorted contexts with the weights of their parents."""
 
@@ -116,99 +142,84 @@ class PieceModel:
 
 
 def sample_model(gram: np.ndarray, count: np.ndarray, in_context: np.ndarray, sweeps: int, burn_in: int,
-                 seed: int) -> PieceModel:
-    """One Gibbs chain over trigram counts sorted by ``gram``. Customers of the
-    trigrams not ``in_context`` sit in the shorter context's restaurant."""
+                 seed: int) -> WordModel:
+    """One Gibbs chain over bigram counts sorted by ``gram``. Customers of the
+    bigrams not ``in_context`` sit in the parent restaurant."""
     rng = np.random.default_rng(seed)
-    keys = [np.unique(gram & ((1 << BITS) - 1)), np.unique(gram & ((1 << 2 * BITS) - 1)), gram[in_context]]
-    levels = [Level(k, d, s) for k, d, s in zip(keys, DISCOUNT, STRENGTH)]
-    up = [np.searchsorted(keys[k], keys[k + 1] & ((1 << BITS * (k + 1)) - 1)) for k in range(2)]
-    loose = np.bincount(np.searchsorted(keys[1], gram[~in_context] & ((1 << 2 * BITS) - 1)), count[~in_context],
-                        len(keys[1])).astype(np.int64)
-    sums = None
-    for level in levels:
-        level.tables = np.ones(len(level.dish), np.int64)
+    dish = np.unique(gram & ((1 << BITS) - 1))
+    parent, child = (Level(k, d, s) for k, d, s in zip((dish, gram[in_context]), DISCOUNT, STRENGTH))
+    up = np.searchsorted(dish, child.dish & ((1 << BITS) - 1))
+    loose = np.bincount(np.searchsorted(dish, gram[~in_context] & ((1 << BITS) - 1)), count[~in_context], len(dish))
+    guests = count[in_context]
+    parent.tables, child.tables = np.ones(len(dish), np.int64), np.ones(len(guests), np.int64)
+    uniform, sums = np.full(len(dish), 1.0 / (1 << BITS)), None
     for sweep in range(sweeps):
-        customers = [None, None, count[in_context]]
-        for k in (1, 0):
-            customers[k] = np.bincount(up[k], levels[k + 1].tables, len(keys[k])).astype(np.int64) + (loose if k else 0)
-        parent, parents = np.full(len(keys[0]), 1.0 / (1 << BITS)), []
-        for k, level in enumerate(levels):
-            parents.append(parent)
-            share, weight = level.shares(customers[k])
-            if k < 2:
-                parent = (share + weight[level.at] * parent)[up[k]]
-        for k in (2, 1, 0):
-            if k < 2:
-                customers[k] = np.bincount(up[k], levels[k + 1].tables, len(keys[k])).astype(np.int64) + (loose if k else 0)
-            levels[k].seat(customers[k], parents[k], rng)
+        sent = (np.bincount(up, child.tables, len(dish)) + loose).astype(np.int64)
+        share, weight = parent.shares(sent)
+        child.seat(guests, (share + weight[parent.at] * uniform)[up], rng)
+        sent = (np.bincount(up, child.tables, len(dish)) + loose).astype(np.int64)
+        parent.seat(sent, uniform, rng)
         if sweep >= burn_in:
-            now = [x for k, level in enumerate(levels) for x in level.shares(customers[k])]
+            now = [*parent.shares(sent), *child.shares(guests)]
             sums = now if sums is None else [a + b for a, b in zip(sums, now)]
-    mean = [x / (sweeps - burn_in) for x in sums]
-    return PieceModel([(level.dish, mean[2 * k].astype(np.float32), level.context, mean[2 * k + 1].astype(np.float32))
-                       for k, level in enumerate(levels)])
+    mean = [(x / (sweeps - burn_in)).astype(np.float32) for x in sums]
+    return WordModel([(parent.dish, mean[0], parent.context, mean[1]), (child.dish, mean[2], child.context, mean[3])])
 
 
-def train_model(counts: DataFrame, max_trigrams: int = 2_000_000, sweeps: int = 6, burn_in: int = 3,
-                seed: int = 0) -> PieceModel:
-    """Sample a model from trigram counts (gram, n).
+def train_model(counts: DataFrame, max_bigrams: int = 2_000_000, sweeps: int = 8, burn_in: int = 4,
+                seed: int = 0) -> WordModel:
+    """Sample a model from bigram counts (gram, n).
 
-    All counts enter the model. The ``max_trigrams`` most frequent trigrams have
-    restaurants of their own context; the others' customers sit in the shorter
-    context's restaurant, so memory depends on ``max_trigrams`` and on the number
-    of piece pairs, not on the size of the corpus.
+    All counts enter the model. The ``max_bigrams`` most frequent bigrams have
+    customers in their context's restaurant; the others' customers sit in the
+    parent, so memory does not depend on the size of the corpus.
     """
     counts = cut_lineage(counts)
     by_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("grams")).orderBy(F.desc("n")).toPandas()
-    fitting = by_count["n"][by_count["grams"].cumsum() <= max_trigrams]
+    fitting = by_count["n"][by_count["grams"].cumsum() <= max_bigrams]
     least = int(fitting.min()) if len(fitting) else 1 << 62
     frequent = counts.where(F.col("n") >= least).select("gram", "n", F.lit(True).alias("in_context"))
-    pair = F.col("gram").bitwiseAND((1 << 2 * BITS) - 1)
-    rest = (counts.where(F.col("n") < least).groupBy(pair.alias("gram")).agg(F.sum("n").alias("n"))
-            .select("gram", "n", F.lit(False).alias("in_context")))
+    rest = (counts.where(F.col("n") < least).groupBy(F.col("gram").bitwiseAND((1 << BITS) - 1).alias("gram"))
+            .agg(F.sum("n").alias("n")).select("gram", "n", F.lit(False).alias("in_context")))
     table = frequent.union(rest).toArrow().sort_by("gram")
     return sample_model(table["gram"].to_numpy(), table["n"].to_numpy(), table["in_context"].to_numpy(), sweeps, burn_in, seed)
 
 
-def _chunks(docs: DataFrame, model: PieceModel, definition: bytes, folds: int, held_out: int) -> DataFrame:
-    """Per batch of documents: their model scores, the distinct words with the
-    number of training tokens, and which document has which word how often."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model.levels)
+def _chunks(docs: DataFrame, model: WordModel, vocabulary: dict[bytes, int], folds: int, held_out: int) -> DataFrame:
+    """Per slice of documents: their scores as far as the vocabulary goes, the
+    distinct words, which of them are rare, and which document has which
+    word how often."""
+    shipped = docs.sparkSession.sparkContext.broadcast((model.levels, vocabulary))
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_ids array<{key}>, held_out array<boolean>, n_tokens array<long>, score array<double>, "
-              "bag binary, words array<long>, training array<long>")
+              "bag binary, words array<long>, rare array<boolean>")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = PieceModel(shipped.value)
+        levels, known = shipped.value
+        scorer = WordModel(levels)
         for batch in batches:
-            texts = [t or b"" for t in batch.column(1).to_pylist()]
-            held = np.array([d is not None and zlib.crc32(str(d).encode()) % folds == held_out
-                             for d in batch.column(2).to_pylist()])
-            grams, text = trigrams(list(word_ids(definition).encode_batch(texts)))
-            distinct, back = np.unique(grams, return_inverse=True)
-            score = np.bincount(text, np.log10(scorer.probability(distinct))[back], len(texts))
-            position: dict[bytes, int] = {}
-            tokens = [[position.setdefault(w, len(position)) for w in (*t.lower().split(), b"")] for t in texts]
-            sizes = np.array([len(t) for t in tokens])
-            cell = np.repeat(np.arange(len(texts)), sizes) * len(position) + np.concatenate(tokens)
-            cell, times = np.unique(cell, return_counts=True)
-            training = np.bincount(cell % len(position), times * ~held[cell // len(position)], len(position))
-            bag = zlib.compress(np.stack([np.diff(cell, prepend=0), times]).astype("<u4").tobytes(), 1)
-            words = np.fromiter(map(xxhash.xxh3_64_intdigest, position), np.uint64, len(position)).view(np.int64)
-            columns = [batch.column(0).to_pylist(), held.tolist(), sizes.tolist(), score.tolist(), bag, words,
-                       training.astype(np.int64)]
-            types = [pa.list_(batch.column(0).type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.float64()),
-                     pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)],
-                                             names=[c.split()[0] for c in schema.split(", ")])
+            for part in by_size(batch, 1, 32 << 20):
+                texts = part.column(1).to_pylist()
+                held = [d is not None and zlib.crc32(d.encode()) % folds == held_out for d in part.column(2).to_pylist()]
+                grams, text = bigrams(texts, known)
+                distinct, back = np.unique(grams, return_inverse=True)
+                score = np.bincount(text, np.log10(scorer.probability(distinct))[back], len(texts))
+                position: dict[bytes, int] = {}
+                token = np.array([position.setdefault(w, len(position)) for t in texts for w in (*split_words(t), b"")])
+                cell, times = np.unique(text * len(position) + token, return_counts=True)
+                bag = zlib.compress(np.stack([np.diff(cell, prepend=0), times]).astype("<u4").tobytes(), 1)
+                columns = [part.column(0).to_pylist(), held, np.bincount(text, minlength=len(texts)), score, bag,
+                           word_keys(position), [bool(w) and w not in known for w in position]]
+                types = [pa.list_(part.column(0).type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.float64()),
+                         pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_())]
+                yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)],
+                                                 names=[c.split()[0] for c in schema.split(", ")])
 
     text = F.col("text").cast("binary")
     return docs.select("doc_id", text.alias("text"), F.col("doc_id").cast("string").alias("key")).mapInArrow(digest, schema)
 
 
-def score_texts(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder: str | None = None, folds: int = 7,
-                held_out: int = 2, max_trigrams: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, max_bigrams: int = 2_000_000) -> DataFrame:
     """Log10 probability of every document under the model and under a plain
     unigram model, both learned outside one fold.
 
@@ -219,41 +230,50 @@ def score_texts(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder: s
     + 1))) and score. Perplexity per token is 10 ** (-score / n_tokens). A null
     text is an empty one; repeated doc_ids are separate rows.
 
-    Word counts are exact. Each batch of documents asks once for each of its
-    distinct words, so frequent words are not hot keys.
+    The VOCABULARY_SIZE most frequent words are dishes. Any other word has the
+    probability of a rare word in its context times its own share of the rare
+    words' counts, discounted for unseen words, which are taken to be as many as
+    the seen ones. Word counts are exact. Each slice of documents asks once for
+    each of its distinct words, so frequent words are not hot keys.
     """
-    definition = read_tokenizer_file(tokenizer, folder)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     learned = docs.where(F.coalesce(fold != held_out, F.lit(True))).select(F.col("text").cast("binary").alias("text"))
-    model = train_model(count_trigrams(learned, definition), max_trigrams)
-    chunks = cut_lineage(_chunks(docs, model, definition, folds, held_out)
-                         .withColumn("chunk", F.monotonically_increasing_id()))
-    asked = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "training")).alias("place", "w")).select(
-        "chunk", "place", F.col("w.words").alias("word"), F.col("w.training").alias("n"))
-    counts = cut_lineage(asked.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"))
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    known = (asked.join(counts, "word").groupBy("chunk")
-             .agg(F.collect_list(F.struct("place", "count")).alias("known")))
+    counts = cut_lineage(count_words(learned))
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    frequent = counts.where(F.octet_length("word") > 0).orderBy(F.desc("n"), "word").limit(VOCABULARY_SIZE).toArrow()
+    vocabulary = {word: i for i, word in enumerate(frequent["word"].to_pylist())}
+    ends = counts.where(F.octet_length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rare_tokens = tokens - ends - sum(frequent["n"].to_pylist())
+    rare_distinct = max(0, distinct - len(vocabulary) - 1)
+    unseen = (STRENGTH[1] + DISCOUNT[1] * rare_distinct) / max(1, distinct)
+
+    model = train_model(count_bigrams(learned, vocabulary), max_bigrams)
+    chunks = cut_lineage(_chunks(docs, model, vocabulary, folds, held_out).withColumn("chunk", F.monotonically_increasing_id()))
+    asked = chunks.select("chunk", F.posexplode("words").alias("place", "key"))
+    known = asked.join(counts.select("key", "n"), "key").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("known"))
     kind = chunks.schema["doc_ids"].dataType.elementType.simpleString()
     result = (f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
               "score double")
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                count = np.zeros(len(row["words"]), np.int64)
-                for found in row["known"] or ():
-                    count[found["place"]] = found["count"]
-                cell, times = np.frombuffer(zlib.decompress(row["bag"]), "<u4").reshape(2, -1).astype(np.int64)
+            for row in range(batch.num_rows):
+                one = {name: column[row] for name, column in zip(batch.schema.names, batch.columns)}
+                rare = one["rare"].values.to_numpy(zero_copy_only=False)
+                count = np.zeros(len(rare), np.int64)
+                if one["known"].is_valid:
+                    found = one["known"].values
+                    count[found.field("place").to_numpy()] = found.field("n").to_numpy()
+                cell, times = np.frombuffer(zlib.decompress(one["bag"].as_py()), "<u4").reshape(2, -1).astype(np.int64)
                 doc, word = np.divmod(np.cumsum(cell), len(count))
-                n = len(row["doc_ids"])
-                sizes = np.array(row["n_tokens"])
-                base = (np.bincount(doc, times * np.log10(count[word] + 1.0), n)
-                        - sizes * np.log10(totals["tokens"] + totals["distinct"] + 1.0))
+                sizes = one["n_tokens"].values.to_numpy()
+                total = lambda of_word: np.bincount(doc, times * of_word[word], len(sizes))
+                own = np.log10(np.where(count > 0, count - DISCOUNT[1], unseen) / (rare_tokens + STRENGTH[1]), where=rare,
+                               out=np.zeros(len(rare)))
+                base = total(np.log10(count + 1.0)) - sizes * np.log10(tokens + distinct + 1.0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.array(row["held_out"]),
-                     pa.array(sizes), pa.array(np.bincount(doc, times * (count[word] > 0), n).astype(np.int64)),
-                     pa.array(np.full(n, totals["tokens"], np.int64)), pa.array(base), pa.array(row["score"], pa.float64())],
-                    names=[c.split()[0] for c in result.split(", ")])
+                    [one["doc_ids"].values, one["held_out"].values, pa.array(sizes), pa.array(total(count > 0).astype(np.int64)),
+                     pa.array(np.full(len(sizes), tokens, np.int64)), pa.array(base),
+                     pa.array(one["score"].values.to_numpy() + total(own))], names=[c.split()[0] for c in result.split(", ")])
 
-    return chunks.drop("training").join(known, "chunk", "left").mapInArrow(combine, result)
+    return chunks.join(known, "chunk", "left").drop("chunk", "words").mapInArrow(combine, result)
