@@ -125,19 +125,31 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 16_384) ->
      .write.option("lineSep", "\n").option("compression", "gzip").text(path))
 
 
-def parse_record(record: bytes) -> tuple | None:
+def split_records(value: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record in a value of the text reader.
+    That is one record as a rule; the reader misses a separator now and then
+    when it begins like the line ends before it, so lengths decide."""
+    at = 0
+    while value[at:at + 1]:
+        at += len(VERSION) * value.startswith(VERSION, at)
+        end = value.index(b"\r\n\r\n", at)
+        lines = (line.partition(":") for line in value[at:end].decode("utf-8").split("\r\n"))
+        fields = {name.strip().lower(): text.strip() for name, _, text in lines}
+        start, at = end + 4, end + 4 + int(fields["content-length"])
+        if at > len(value):
+            raise ValueError(f"record {fields['warc-record-id']} is cut short")
+        yield fields, value[start:at]
+        while value[at:at + 2] == b"\r\n":
+            at += 2
+
+
+def parse_record(fields: dict[str, str], block: bytes) -> tuple | None:
     """A PARSED row for a response, revisit or continuation record, else null.
     Only segments keep their block; whole responses are reduced to their
     payload's size and digest."""
-    head, _, block = record.removeprefix(VERSION).partition(b"\r\n\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8").split("\r\n"))}
     kind = fields.get("warc-type")
     if kind not in ("response", "revisit", "continuation"):
         return None
-    length = int(fields["content-length"])
-    if len(block) < length or block[length:].strip(b"\r\n"):
-        raise ValueError(f"record {fields['warc-record-id']} has {len(block)} bytes instead of {length}")
-    block = block[:length]
     name = fields.get("warc-segment-origin-id", fields["warc-record-id"]).strip("<>")
     page = name.removeprefix("urn:x-page:").rpartition("#")[0]
     if "warc-segment-number" in fields:
@@ -178,7 +190,8 @@ def read_archives(spark: SparkSession, path: str, page_type: str = "long") -> Da
                  for c in PARSED.split(", ")]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                rows = [r for r in map(parse_record, filter(None, batch.column(0).slice(at, 256).to_pylist())) if r]
+                values = batch.column(0).slice(at, 256).to_pylist()
+                rows = [row for value in values for record in split_records(value or b"") if (row := parse_record(*record))]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
