@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Distinct words whose ids a Python worker keeps, with and without punctuation.
-REMEMBERED_WORDS = 250_000
-REMEMBERED_STEMS = 500_000
+REMEMBERED_WORDS = 600_000
+REMEMBERED_STEMS = 1_000_000
 # Punctuation that the tokenizer splits from a letter or digit before it.
 TRAILING = b".,!?*%$&#;:"
 
@@ -36,21 +37,21 @@ class WordIds:
     """
 
     def __init__(self, definition: bytes):
+        # Spark runs a task per core; threads of the tokenizer's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self._words: dict[bytes, bytes] = {}
         self._stems: dict[bytes, bytes] = {b"": b""}
 
-    def encode_batch(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+    def encode_batch(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text (null: no ids)."""
-        for text in texts:
-            words = text.lower().split() if text else []
-            new = set(words).difference(self._words)
-            if new:
-                if len(self._words) + len(new) > REMEMBERED_WORDS:
-                    self._words.clear()
-                    new = set(words)
-                self._learn(new)
-            yield b"".join(map(self._words.__getitem__, words))
+        split = [text.lower().split() if text else [] for text in texts]
+        words = set().union(*split)
+        new = words.difference(self._words)
+        if len(self._words) + len(new) > REMEMBERED_WORDS:
+            self._words = {word: self._words[word] for word in words.difference(new)}
+        self._learn(new)
+        return [b"".join(map(self._words.__getitem__, text)) for text in split]
 
     def _learn(self, words: set[bytes]) -> None:
         parts = {}
@@ -62,7 +63,7 @@ class WordIds:
             self._stems = {b"": b""}
         new = list(wanted.difference(self._stems))
         encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        self._stems.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        self._stems.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
         self._words.update((w, self._stems[a] + self._stems[b]) for w, (a, b) in parts.items())
 
 
