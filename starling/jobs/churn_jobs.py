@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,12 @@ from starling.plans import validation
 from starling.plans.cleaning import clean_subscribers
 from starling.plans.star import build_star, feature_rows
 from starling.schema import KEYED_DIMENSIONS, RENAME, SNAPSHOT_COLUMNS, WAREHOUSE_TABLES
-
-RAW_OF = {v: k for k, v in RENAME.items()}
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import select_raw_columns
 
+RAW_OF = {v: k for k, v in RENAME.items()}
+
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(counts[t])) for t in WAREHOUSE_TABLES],
@@ -51,7 +50,9 @@ def load_rule_violations(raw: DataFrame) -> dict[str, int]:
         null_tokens_to_null("customerID").alias("customer_id"),
         *[F.coalesce(e, F.lit(False)).cast("int").alias(k) for k, e in flags.items()],
         *[null_tokens_to_null(RAW_OF[c]).isNull().cast("int").alias(f"null:{c}")
-          for c in validation.REQUIRED_CLEAN if c != "customer_id"])
+          for c in validation.LOOKUP_COLUMNS],
+        F.greatest(*[null_tokens_to_null(RAW_OF[c]).isNull().cast("int") for c in validation.LOOKUP_COLUMNS])
+        .alias("rows without a dimension key"))
     counters = [c for c in per_row.columns if c != "customer_id"]
     per_key = per_row.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(f"`{c}`")).alias(c) for c in counters])
@@ -82,11 +83,6 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
     clean = validate_extract(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         star = build_star(clean, strict=True)
-        unmapped = star.key_map.where(
-            reduce(lambda a, b: a | b, [F.col(d.key).isNull() for d in KEYED_DIMENSIONS])).count()
-        if unmapped:
-            n = validation.check_key_mapping(clean).first()["unmapped_count"]
-            raise validation.LoadRejected(f"{n} extract rows lack a dimension key")
         _, counts = warehouse.publish(star.tables(), on_table_written)
     finally:
         clean.unpersist()

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from starling.operators.lineage import cut_lineage
 
-# Up to this many rows, numbering runs as one ordered window in one task;
-# beyond it, rows are range-partitioned and numbered with per-partition offsets.
-SINGLE_TASK_ROW_LIMIT = 1_000_000
-
 
 def first_by_order(df: DataFrame, keys: list[str] | tuple[str, ...],
                    values: list[str] | tuple[str, ...], order: list[str] | tuple[str, ...]) -> DataFrame:
@@ -25,19 +21,13 @@ def first_by_order(df: DataFrame, keys: list[str] | tuple[str, ...],
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 
-def number_in_order(df: DataFrame, order_col: str, out_col: str, n_rows: int | None = None) -> DataFrame:
+def number_in_order(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
     """Add ``out_col`` = 1..N following ``order_col`` (whose values must be distinct).
 
-    Small inputs use one ordered window. Larger ones are range-partitioned on
-    the order column, each row gets its index within the partition, and the
-    partition sizes (one row per partition) give each partition's offset.
+    Rows are range-partitioned on the order column, each row gets its index
+    within the partition, and the partition sizes (one row per partition) give
+    each partition's offset.
     """
-    if n_rows is None:
-        df = cut_lineage(df)
-        n_rows = df.count()
-    if n_rows <= SINGLE_TASK_ROW_LIMIT:
-        return df.withColumn(out_col, F.row_number().over(Window.orderBy(order_col)).cast("long"))
-
     ranged = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))

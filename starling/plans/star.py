@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.joins import broadcast_if_small
 from starling.plans import sqlparts
-from starling.operators.keys import SINGLE_TASK_ROW_LIMIT, first_by_order, number_in_order
+from starling.operators.keys import first_by_order
 from starling.schema import (
     CUSTOMER_ATTRIBUTES,
     FACT_COLUMNS,
@@ -72,7 +72,9 @@ def with_position(clean: DataFrame) -> DataFrame:
     name through a table of the distinct file names (one row per file)."""
     files = clean.select("src_file").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     n_files = files.count()
-    ranks = number_in_order(files, "src_file", "file_rank", n_rows=n_files)
+    if n_files >= 1 << (63 - LINE_BITS):
+        raise ValueError(f"{n_files} extract files are too many to order")
+    ranks = files.withColumn("file_rank", F.row_number().over(Window.orderBy("src_file")).cast("long"))
     line = F.col("src_line")
     checked = F.when((line < 0) | (line >= F.lit(1 << LINE_BITS)) | line.isNull(),
                      F.raise_error(F.lit("src_line out of range"))).otherwise(line)
@@ -106,14 +108,14 @@ def attach_keys(rows: DataFrame, key_map: DataFrame, n_combinations: int, how: s
     return rows.join(right, cond, how).drop(*[f"_k_{i}" for i in range(len(LOOKUP_COLUMNS))])
 
 
-def numbered_keys(combos: DataFrame, n_rows: int, strict: bool) -> DataFrame:
+def numbered_keys(combos: DataFrame, strict: bool) -> DataFrame:
     """The natural keys of all four keyed dimensions numbered in one pass:
     one row per (dim, key) with the key parts as an array and ``sk`` = 1..N
     within the dimension by first appearance.
 
     With ``strict`` a null key part fails the query; otherwise keys with a
     null part are left out (their rows then find no key). The grouped window
-    orders at most ``n_rows`` rows per dimension, counted beforehand."""
+    orders only the distinct keys."""
     parts = []
     for d in KEYED_DIMENSIONS:
         nk = list(d.natural_key)
@@ -126,12 +128,8 @@ def numbered_keys(combos: DataFrame, n_rows: int, strict: bool) -> DataFrame:
     exploded = (combos.select(F.explode(F.array(*parts)).alias("_k"), "first_seen")
                 .select("_k.*", "first_seen").where("ok"))
     firsts = exploded.groupBy("dim", "key").agg(F.min("first_seen").alias("first_seen"))
-    if n_rows <= SINGLE_TASK_ROW_LIMIT:
-        order = Window.partitionBy("dim").orderBy("first_seen")
-        return firsts.select("dim", "key", F.row_number().over(order).cast("long").alias("sk"))
-    numbered = [number_in_order(firsts.where(F.col("dim") == d.name), "first_seen", "sk")
-                for d in KEYED_DIMENSIONS]
-    return reduce(DataFrame.unionByName, numbered).select("dim", "key", "sk")
+    order = Window.partitionBy("dim").orderBy("first_seen")
+    return firsts.select("dim", "key", F.row_number().over(order).cast("long").alias("sk"))
 
 
 def _key_tables(positioned: DataFrame, strict: bool) -> tuple[dict[str, DataFrame], DataFrame, int]:
@@ -140,7 +138,7 @@ def _key_tables(positioned: DataFrame, strict: bool) -> tuple[dict[str, DataFram
     deterministic, so a lost block is simply recomputed."""
     combos = lookup_combinations(positioned).persist(StorageLevel.MEMORY_AND_DISK)
     n = combos.count()
-    numbered = numbered_keys(combos, n, strict).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = numbered_keys(combos, strict).persist(StorageLevel.MEMORY_AND_DISK)
     dims = {d.name: numbered.where(F.col("dim") == d.name).select(
         F.col("sk").alias(d.key), *[F.col("key")[i].alias(c) for i, c in enumerate(d.natural_key)])
         for d in KEYED_DIMENSIONS}

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
-
 from starling.plans import analytics, changes, cleaning, model, snapshots, star, validation
+from starling.schema import FEATURE_SCHEMA
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
 from starling.streaming import feeds
@@ -72,8 +72,9 @@ def fact_customer_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The star joined back into one wide feature row per customer."""
-    return star.feature_view(_star(spark, folder))
+    """The star joined back into one wide feature row per customer. Fails on an
+    extract that the load rejects."""
+    return star.feature_view(star.build_star(churn_jobs.validate_extract(read_extract(spark, folder))))
 
 
 def unmapped_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +154,9 @@ def read_snapshot_date(spark: SparkSession, folder: str, as_of: str | None = Non
 # --- analytics over the loaded warehouse ----------------------------------------------
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return star.feature_view(_star(spark, folder))
+    """Feature rows for reports. An extract that the load accepts has one clean
+    row per customer, with the values that the star would join back together."""
+    return churn_jobs.validate_extract(read_extract(spark, folder)).select(*FEATURE_SCHEMA.fieldNames())
 
 
 def churn_rate_by_contract(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +237,7 @@ def snapshot_customer_diff(spark: SparkSession, folder: str, d1=None, d2=None) -
     snaps = read_snapshots(spark, folder)
     if d1 is None or d2 is None:
         dates = snapshots.stored_dates(snaps)
-        d1, d2 = (dates[-2], dates[-1]) if len(dates) >= 2 else (dates[0], dates[0])
+        d1, d2 = (dates[-2:] if len(dates) > 1 else dates * 2) or (None, None)
     return snapshots.snapshot_customer_diff(snaps, d1, d2)
 
 
@@ -249,7 +252,7 @@ def population_stability_index(spark: SparkSession, folder: str, base=None, curr
     snaps = read_snapshots(spark, folder)
     if base is None or current is None:
         dates = snapshots.stored_dates(snaps)
-        base, current = dates[0], dates[-1]
+        base, current = (dates[0], dates[-1]) if dates else (None, None)
     return snapshots.population_stability_index(snaps, base, current)
 
 

@@ -36,4 +36,6 @@ def register(spark: SparkSession, warehouse: Warehouse, store: FeatureStore,
                      if f.name != "as_of_date")
     spark.sql(f"CREATE TABLE {table} ({cols}, as_of_date date) USING parquet PARTITIONED BY (as_of_date) "
               f"LOCATION '{_quote_path(store.path)}'")
-    spark.catalog.recoverPartitions(table)
+    for day, version in store.current_versions().items():
+        folder = f"{store.path}/version={version}/as_of_date={day.isoformat()}"
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (as_of_date = DATE'{day.isoformat()}') LOCATION '{_quote_path(folder)}'")

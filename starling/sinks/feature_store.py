@@ -1,11 +1,10 @@
-"""The feature store: dated snapshots in a Parquet folder partitioned by date.
-
-Replacing a date uses dynamic partition overwrite: new rows are written to a
-hidden staging folder and swapped in at job commit, so other dates are never
-touched, a failed or stopped write leaves the date's old rows in place, and
-a rerun leaves one copy. Dynamic overwrite of nothing keeps the old rows, so
-when a date's new content is empty the date is removed explicitly, with a
-static ``INSERT OVERWRITE`` of that one partition.
+"""The feature store: dated snapshots, each date replaced as a whole.
+
+Every write goes to a new version folder and counts only once its commit record
+is appended; readers take each date's newest committed version. A write that
+fails or stops at any point, also between the last row and the commit, therefore
+leaves the date's old rows in place, and other dates are never touched. Deleting
+a date commits that it has no rows.
 """
 
 from __future__ import annotations
@@ -20,12 +19,13 @@ from pyspark.sql import types as T
 from starling.schema import FEATURE_SCHEMA, SNAPSHOT_COLUMNS
 from starling.sinks.warehouse import path_exists
 
-# On disk the partition column comes last.
+# On disk the partition columns come last.
 STORED_SCHEMA = T.StructType(list(FEATURE_SCHEMA.fields) + [T.StructField("as_of_date", T.DateType())])
+COMMIT_SCHEMA = "version string, as_of_date date, row_count long"
 
 
-def _date_literal(d: _dt.date | str) -> str:
-    return d.isoformat() if isinstance(d, _dt.date) else str(d)
+def _as_date(d: _dt.date | str) -> _dt.date:
+    return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
 
 
 class FeatureStore:
@@ -33,65 +33,81 @@ class FeatureStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    @property
+    def commit_log(self) -> str:
+        return f"{self.path}/_commits"
+
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.commit_log)
 
     def create(self) -> None:
         """Create an empty store if there is none; never touches existing data."""
         if not self.exists():
-            empty = self.spark.createDataFrame([], STORED_SCHEMA)
-            empty.write.mode("errorifexists").partitionBy("as_of_date").parquet(self.path)
+            self._commit([])
+
+    def current_versions(self) -> dict[_dt.date, str]:
+        """The committed version of every date that has rows: a few bytes a date."""
+        if not self.exists():
+            return {}
+        newest = (self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log).groupBy("as_of_date")
+                  .agg(F.max_by(F.struct("version", "row_count"), "version").alias("last")))
+        return {row["as_of_date"]: row["last"]["version"] for row in newest.where("last.row_count > 0").collect()}
+
+    def _read_versions(self, versions: dict[_dt.date, str]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], STORED_SCHEMA).select(*SNAPSHOT_COLUMNS)
+        folders = [f"{self.path}/version={v}/as_of_date={d.isoformat()}" for d, v in sorted(versions.items())]
+        return (self.spark.read.schema(STORED_SCHEMA).option("basePath", self.path).parquet(*folders)
+                .select(*SNAPSHOT_COLUMNS))
 
     def read(self) -> DataFrame:
         """All stored rows, ``as_of_date`` first."""
-        df = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.path).parquet(self.path)
-        return df.select(*SNAPSHOT_COLUMNS)
+        return self._read_versions(self.current_versions())
 
     def read_date(self, d: _dt.date | str) -> DataFrame:
-        """The rows of one date; the date filter prunes the other partitions."""
-        return self.read().where(F.col("as_of_date") == F.to_date(F.lit(_date_literal(d))))
+        """The rows of one date; only that date's files are opened."""
+        return self._read_versions({k: v for k, v in self.current_versions().items() if k == _as_date(d)})
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows of dates that the store does not hold yet, e.g. when
-        adopting snapshots that earlier runs stored elsewhere."""
-        rows.select(*STORED_SCHEMA.fieldNames()).write.mode("append").partitionBy("as_of_date").parquet(self.path)
+        """Add dates that the store does not hold yet, e.g. when adopting
+        snapshots that earlier runs stored elsewhere."""
+        self.commit(*self.stage(rows))
+
+    def stage(self, rows: DataFrame) -> tuple[str, dict[_dt.date, int]]:
+        """Write rows to a new version that no reader sees yet; the version and
+        the number of rows per date."""
+        version = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/version={version}"
+        rows.select(*STORED_SCHEMA.fieldNames()).write.partitionBy("as_of_date").parquet(folder)
+        written = self.spark.read.schema(STORED_SCHEMA).parquet(folder).groupBy("as_of_date").count().collect()
+        return version, {row["as_of_date"]: row["count"] for row in written}
+
+    def commit(self, version: str, row_counts: dict[_dt.date, int]) -> None:
+        """Make a staged version the current one of its dates, all at once."""
+        self._commit([(version, d, n) for d, n in row_counts.items()])
+
+    def _commit(self, records: list[tuple[str, _dt.date, int]]) -> None:
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commit_log)
 
     def replace_date(self, rows: DataFrame, d: _dt.date | str, checks: list[Column] | None = None) -> int:
         """Make ``rows`` (all of date ``d``) the store's only rows for ``d``.
 
         ``checks`` are boolean columns that must hold on every row; a row that
-        breaks one fails the write before anything is swapped in. Returns
-        the number of rows written.
+        breaks one fails the write, and the date keeps its old rows. Returns the
+        number of rows written.
         """
-        self.create()
-        day = F.to_date(F.lit(_date_literal(d)))
-        guarded = rows.select(*[
-            F.when(F.col("as_of_date") != day, F.raise_error(F.lit("row of another date")))
-            .otherwise(F.col("as_of_date")).alias("as_of_date") if c == "as_of_date" else F.col(c)
-            for c in STORED_SCHEMA.fieldNames()])
+        day = _as_date(d)
+        guarded = rows.where(F.when(F.col("as_of_date") == F.lit(day), F.lit(True)).otherwise(
+            F.raise_error(F.lit("row of another date"))))
         for i, check in enumerate(checks or []):
             guarded = guarded.where(F.when(check, F.lit(True)).otherwise(
                 F.raise_error(F.lit(f"snapshot row breaks check {i}"))))
-        (guarded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of_date").parquet(self.path))
-        # Counted from the footers of the date's files (the other dates are pruned).
-        n = self.read_date(d).count()
-        if n == 0:
-            self.delete_date(d)
-        return n
+        version, counts = self.stage(guarded)
+        self.commit(version, {day: counts.get(day, 0)})
+        return counts.get(day, 0)
 
     def delete_date(self, d: _dt.date | str) -> None:
-        """Remove every row of date ``d`` from storage; other dates stay."""
-        if not self.exists():
-            return
-        name = f"feature_store_{uuid.uuid4().hex[:12]}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FEATURE_SCHEMA.fields)
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in FEATURE_SCHEMA.fields)
-        path = self.path.replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {name} ({cols}, as_of_date date) USING parquet "
-                       f"PARTITIONED BY (as_of_date) LOCATION '{path}'")
-        try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (as_of_date = DATE'{_date_literal(d)}') "
-                           f"SELECT {nulls} WHERE false")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        """Leave date ``d`` without rows; other dates stay."""
+        if _as_date(d) in self.current_versions():
+            version = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+            self.commit(version, {_as_date(d): 0})

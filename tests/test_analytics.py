@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, run_duckdb, to_pandas
+from starling_testing import assert_same_rows, data_dir, run_duckdb, to_pandas
 from starling import queries
 from starling.plans import analytics
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, data_dir, run_duckdb, to_pandas
+from starling_testing import assert_same_rows, data_dir, run_duckdb, to_pandas
 from starling import queries
 from starling.plans import changes
 

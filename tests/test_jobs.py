@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from starling_testing import data_dir
 from starling.functions import resolve_date
 from starling.jobs import churn_jobs
 from starling.plans.validation import LoadRejected
@@ -74,7 +74,7 @@ def test_rejected_load_keeps_previous_load(spark, extract):
 
 def test_odd_extract_is_rejected(spark):
     wh, _ = _fresh(spark)
-    with pytest.raises(LoadRejected):
+    with pytest.raises(LoadRejected, match="'rows without a dimension key': 422"):
         churn_jobs.load_warehouse(spark, read_extract(spark, data_dir("odd")), wh)
     assert wh.latest_load() is None
 
@@ -124,8 +124,30 @@ def test_delete_date_twice_equals_once_and_prunes_partitions(spark):
     assert _same(store.read(), once)
     assert _same(once, history.where(F.col("as_of_date") != F.lit(datetime.date(2026, 8, 31))))
     once.unpersist()
-    plan = store.read_date("2026-07-31")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(as_of_date" in plan
+    assert all("as_of_date=2026-07-31" in f for f in store.read_date("2026-07-31").inputFiles())
+
+
+def test_a_stop_before_the_commit_keeps_the_old_rows(spark):
+    _, store = _fresh(spark)
+    history = read_snapshots(spark, data_dir("sf0.001"))
+    store.create()
+    store.append(history)
+    day = datetime.date(2026, 8, 31)
+    new = store.read_date(day).withColumn("tenure", F.lit(1))
+    version, counts = store.stage(new)
+    assert _same(store.read(), history)
+    store.commit(version, counts)
+    assert _same(store.read_date(day), new) and store.read().count() == history.count()
+
+
+def test_reports_fail_on_an_extract_that_the_load_rejects(spark, extract):
+    from starling import queries
+    folder = tempfile.mkdtemp(prefix="reports-")
+    repeated = extract.unionByName(extract.limit(1).withColumn("src_line", F.lit(99_999).cast("long")))
+    repeated.write.parquet(f"{folder}/subscriber_extract.parquet")
+    for query in (queries.feature_view, queries.churn_rate_by_contract):
+        with pytest.raises(LoadRejected, match="repeated:customer_id"):
+            query(spark, folder)
 
 
 def test_snapshot_date_resolution(spark):
@@ -156,7 +178,7 @@ def test_feature_plan_broadcasts_dimensions_without_python(spark, extract):
 
 
 def test_load_counts_and_snapshot_rows_match_their_sql(spark, extract):
-    from conftest import assert_same_rows, run_duckdb, to_pandas
+    from starling_testing import assert_same_rows, run_duckdb, to_pandas
     from starling import queries
     folder = data_dir("sf0.01")
     assert_same_rows(to_pandas(queries.load_warehouse(spark, folder)),

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, to_pandas
+from starling_testing import data_dir, to_pandas
 from starling import queries
 from starling.operators.keys import number_in_order
 from starling.operators.ranking import rank_descending
@@ -43,11 +43,9 @@ def test_neighbor_within_key_splits_hot_keys(spark):
         assert found == _brute(rows, direction)
 
 
-def test_number_in_order_large_path_is_contiguous(spark, monkeypatch):
-    from starling.operators import keys
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROW_LIMIT", 10)
+def test_number_in_order_is_contiguous(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("o")).repartition(5)
-    got = number_in_order(df, "o", "k", n_rows=500).collect()
+    got = number_in_order(df, "o", "k").collect()
     assert sorted((r["o"], r["k"]) for r in got) == [(o, o + 1) for o in range(500)]
 
 

@@ -5,7 +5,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from starling_testing import data_dir
 from starling.plans import changes
 from starling.sources.tables import read_changes, read_extract
 from starling.streaming import feeds
