@@ -25,6 +25,8 @@ from starling.operators.lineage import cut_lineage
 BYTES_PER_PART = 16_000_000
 # Sets joined with one prefix tree.
 SETS_PER_TREE = 1_000
+# Document ids broadcast at most; more are joined by a shuffle.
+MOST_BROADCAST_IDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -259,12 +261,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         found.append(cut_lineage(near.mapInArrow(_linker(percent, SETS_PER_TREE), "a long, b long")))
     links = found[0].unionAll(found[1]).unionAll(found[2])
     roots = components(links)
-    member = (sets.select("set_id", F.explode("prefix").alias("gram"))
+    member = (sets.select("set_id", "size", F.explode("prefix").alias("gram"))
               .join(roots, F.col("set_id") == F.col("node"), "left")
-              .select("gram", "set_id", F.coalesce("root", "set_id").alias("root")))
+              .select("gram", "set_id", "size", F.coalesce("root", "set_id").alias("root")))
     open_grams = (member.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who"),
-                                             F.min("root").alias("low"), F.max("root").alias("high"))
-                  .where("low < high").groupBy("n", "who").agg(F.min("gram").alias("gram"))
+                                             F.min("root").alias("low"), F.max("root").alias("high"),
+                                             F.min("size").alias("least"), F.max("size").alias("most"))
+                  # Two sets of too different sizes cannot be similar.
+                  .where("low < high").where((F.col("n") > 2) | (100 * F.col("least") >= percent * F.col("most")))
+                  .groupBy("n", "who").agg(F.min("gram").alias("gram"))
                   .select("gram", F.ceil(F.col("n") * 2 / SETS_PER_TREE).alias("blocks")))
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     # A block meets every block, itself included, in the tree named by the pair.
@@ -298,6 +303,9 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, that have the smallest doc_id of
-    their near-duplicate group."""
-    first = duplicate_groups(docs, width, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    their near-duplicate group. Rows with a null doc_id stay."""
+    dropped = duplicate_groups(docs, width, percent).where("doc_id != component_id").select("doc_id").distinct()
+    dropped = cut_lineage(dropped)
+    # Few ids go to every executor, so that the texts need not be shuffled.
+    few = dropped.count() <= MOST_BROADCAST_IDS
+    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti")
