@@ -198,7 +198,7 @@ def _chunks(docs: DataFrame, model: WordModel, vocabulary: dict[bytes, int], fol
         levels, known = shipped.value
         scorer = WordModel(levels)
         for batch in batches:
-            for part in by_size(batch, 1, 32 << 20):
+            for part in by_size(batch, 1, 12 << 20):
                 texts = part.column(1).to_pylist()
                 held = [d is not None and zlib.crc32(d.encode()) % folds == held_out for d in part.column(2).to_pylist()]
                 grams, text = bigrams(texts, known)
