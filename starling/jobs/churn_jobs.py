@@ -10,6 +10,7 @@ succeeded.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -143,12 +144,19 @@ def merged_as_extract(merged: DataFrame) -> DataFrame:
 def refresh_warehouse_from_changes(spark: SparkSession, raw: DataFrame, changes: DataFrame,
                                    warehouse: Warehouse, store: FeatureStore,
                                    as_of: str | None = None) -> DataFrame:
-    """Merge the change feed into the extract, then reload the star and
-    replace the snapshot date from the merged records, under the load's
-    rules: any violation rejects the whole refresh and leaves the previous
-    warehouse and store as they were. Returns the rows per published table."""
+    """Merge the valid changes of the feed into the extract, then reload the
+    star and replace the snapshot date from the merged records.
+
+    Changes that break a rule of ``change_record_violations`` are written with
+    it to a folder of this run under the warehouse's ``quarantine``, and not
+    applied. Whatever else breaks the load's rules rejects the whole refresh and
+    leaves the previous warehouse and store as they were. Returns the rows per
+    published table."""
     from starling.plans.changes import apply_subscriber_changes, dedupe_changes
-    merged = apply_subscriber_changes(raw, dedupe_changes(changes))
+    quarantine = f"{warehouse.root}/quarantine/{uuid.uuid4().hex}"
+    validation.change_record_violations(changes).write.parquet(quarantine)
+    set_aside = spark.read.parquet(quarantine).select("change_id").distinct()
+    merged = apply_subscriber_changes(raw, dedupe_changes(changes).join(set_aside, "change_id", "left_anti"))
     counts = load_warehouse(spark, merged_as_extract(merged), warehouse)
     build_feature_snapshot(spark, warehouse, store, as_of)
     return counts
