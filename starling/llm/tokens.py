@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Distinct words whose ids a Python worker keeps, with and without punctuation.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_STEMS = 1_000_000
+# Distinct words whose ids a Python worker keeps, about 200 bytes each.
+REMEMBERED_WORDS = 250_000
 # Punctuation that the tokenizer splits from a letter or digit before it.
 TRAILING = b".,!?*%$&#;:"
 
@@ -40,8 +39,7 @@ class WordIds:
         # Spark runs a task per core; threads of the tokenizer's own would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
-        self._words: dict[bytes, bytes] = {}
-        self._stems: dict[bytes, bytes] = {b"": b""}
+        self._words: dict[bytes, bytes] = {b"": b""}
 
     def encode_batch(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text (null: no ids)."""
@@ -49,22 +47,20 @@ class WordIds:
         words = set().union(*split)
         new = words.difference(self._words)
         if len(self._words) + len(new) > REMEMBERED_WORDS:
-            self._words = {word: self._words[word] for word in words.difference(new)}
+            self._words = {b"": b""} | {word: self._words[word] for word in words.difference(new)}
         self._learn(new)
         return [b"".join(map(self._words.__getitem__, text)) for text in split]
 
     def _learn(self, words: set[bytes]) -> None:
+        """Encode words; the part before trailing punctuation is often known."""
         parts = {}
         for word in words:
             stem = word.rstrip(TRAILING)
             parts[word] = (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
-        wanted = {part for pair in parts.values() for part in pair}
-        if len(self._stems) + len(wanted) > REMEMBERED_STEMS:
-            self._stems = {b"": b""}
-        new = list(wanted.difference(self._stems))
+        new = list({part for pair in parts.values() for part in pair}.difference(self._words))
         encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        self._stems.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
-        self._words.update((w, self._stems[a] + self._stems[b]) for w, (a, b) in parts.items())
+        self._words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
+        self._words.update([(w, self._words[a] + self._words[b]) for w, (a, b) in parts.items() if b])
 
 
 @lru_cache(maxsize=2)
