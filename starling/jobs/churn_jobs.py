@@ -99,9 +99,8 @@ def published_feature_rows(spark: SparkSession, warehouse: Warehouse) -> DataFra
     tables = warehouse.read()
     if tables is None:
         return None
-    sizes = {r["table_name"]: r["row_count"] for r in warehouse.row_counts().collect()}
     dims = {d.name: tables[d.name] for d in KEYED_DIMENSIONS}
-    return feature_rows(tables["fact_customer_churn"], tables["dim_customer"], dims, sizes)
+    return feature_rows(tables["fact_customer_churn"], tables["dim_customer"], dims)
 
 
 def build_feature_snapshot(spark: SparkSession, warehouse: Warehouse, store: FeatureStore,
@@ -152,11 +151,11 @@ def refresh_warehouse_from_changes(spark: SparkSession, raw: DataFrame, changes:
     applied. Whatever else breaks the load's rules rejects the whole refresh and
     leaves the previous warehouse and store as they were. Returns the rows per
     published table."""
-    from starling.plans.changes import apply_subscriber_changes, dedupe_changes
+    from starling.plans.changes import apply_subscriber_changes
     quarantine = f"{warehouse.root}/quarantine/{uuid.uuid4().hex}"
     validation.change_record_violations(changes).write.parquet(quarantine)
     set_aside = spark.read.parquet(quarantine).select("change_id").distinct()
-    merged = apply_subscriber_changes(raw, dedupe_changes(changes).join(set_aside, "change_id", "left_anti"))
+    merged = apply_subscriber_changes(raw, changes.join(set_aside, "change_id", "left_anti"))
     counts = load_warehouse(spark, merged_as_extract(merged), warehouse)
     build_feature_snapshot(spark, warehouse, store, as_of)
     return counts

@@ -1,8 +1,9 @@
 """Ranking without a global single-task window.
 
 ``rank() OVER (ORDER BY x)`` over a whole table moves every row into one
-task. Both operators here only ever order small tables: a histogram of the
-distinct ranked values, or the rows above a top-k threshold.
+task. Here the distinct values are counted, split into ranges, and summed up
+within each range; only the ranges' totals, one row each, are added up in one
+task.
 """
 
 from __future__ import annotations
@@ -11,45 +12,36 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.joins import broadcast_if_small
 from starling.operators.lineage import cut_lineage
 
 
+def _value_ranks(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
+    """Each distinct non-null value with 1 + the number of rows above it."""
+    largest_first = F.col(value_col).desc()
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = cut_lineage(counts.repartitionByRange(largest_first).withColumn("_part", F.spark_partition_id()))
+    parts_above = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
+               .select("_part", F.coalesce(F.sum("_total").over(parts_above), F.lit(0)).alias("_offset")))
+    above = Window.partitionBy("_part").orderBy(largest_first).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0)))
+    return inside.join(offsets, "_part").select(
+        value_col, (F.col("_offset") + F.col("_above") + 1).cast("int").alias(rank_col))
+
+
 def rank_descending(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows with a strictly larger value
-    (ties share a rank, gaps follow); null values get a null rank.
-
-    The ranking runs over a histogram of distinct values. When the ranked
-    rows are aggregates whose values are counts of N underlying rows, there
-    are at most sqrt(2N) distinct values, so the histogram stays small.
-    """
-    hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    hist = hist.persist()
-    n_values = hist.count()
-    before = Window.orderBy(F.col(value_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(value_col, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(rank_col))
-    return df.join(broadcast_if_small(ranks, n_values), value_col, "left")
+    (ties share a rank, gaps follow); null values get a null rank."""
+    return df.join(_value_ranks(df, value_col, rank_col), value_col, "left")
 
 
 def top_k_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank by ``value_col`` descending is at most ``k``, ties at
     the cut kept, with ``rank_col`` = 1 + rows with a strictly larger value.
-    Rows with a null value are left out.
-
-    The k-th largest value comes from a per-partition top-k merged on the
-    driver (k values); the rows at or above it are then ranked by a
-    histogram of their at most k distinct values.
-    """
-    # Read twice (for the cut, then for the rows above it): keep the
-    # projected rows rather than recompute their whole lineage.
-    present = df.where(F.col(value_col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    cut = present.select(value_col).orderBy(F.col(value_col).desc()).limit(k).agg(F.min(value_col).alias("v")).first()
-    if cut is None or cut["v"] is None:
-        return present.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
-    kept = present.where(F.col(value_col) >= F.lit(cut["v"]))
-    hist = kept.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col(value_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(value_col, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(rank_col))
-    result = cut_lineage(kept.join(F.broadcast(ranks), value_col))
-    present.unpersist()
+    Rows with a null value are left out. ``k`` may be a share of all rows."""
+    # Read twice: for the ranks, then for the rows that have them.
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = _value_ranks(rows, value_col, rank_col).where(F.col(rank_col) <= k)
+    result = cut_lineage(rows.join(ranks, value_col))
+    rows.unpersist()
     return result

@@ -15,6 +15,7 @@ customers across tasks; nothing orders one customer's changes in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,35 +35,38 @@ BASE_SEQ = -(2 ** 63 - 1)
 LATE_AFTER_SECONDS = 3600
 
 
-def dedupe_changes(changes: DataFrame) -> DataFrame:
+def dedupe_changes(changes: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
     """One row per change id: the copy with the earliest ``received_at``.
     Copies are combined map-side, so repeated deliveries shrink before the
-    shuffle."""
-    others = [c for c in CHANGE_COLUMNS if c != "change_id"]
+    shuffle. Only change_id and the other ``columns`` are read and shuffled."""
+    others = [c for c in columns if c != "change_id"]
     first = F.min_by(F.struct(*others), F.col("received_at")).alias("_c")
     return changes.groupBy("change_id").agg(first).select("change_id", *[F.col(f"_c.{c}").alias(c) for c in others])
 
 
-def latest_change_per_customer(deduped: DataFrame) -> DataFrame:
-    """Each customer's last change (latest ``changed_at``, larger id on a tie)."""
+def latest_change_per_customer(changes: DataFrame) -> DataFrame:
+    """Each customer's last change (latest ``changed_at``, larger id on a tie).
+    Of repeated deliveries the one received first counts, which the order
+    settles in the same shuffle."""
     others = [c for c in CHANGE_COLUMNS if c != "customerID"]
-    last = F.max_by(F.struct(*others), F.struct("changed_at", "change_id")).alias("_c")
-    return (deduped.groupBy("customerID").agg(last)
+    order = F.struct("changed_at", "change_id", (-F.unix_micros("received_at")).alias("earliest"))
+    last = F.max_by(F.struct(*others), order).alias("_c")
+    return (changes.groupBy("customerID").agg(last)
             .select("customerID", *[F.col(f"_c.{c}").alias(c) for c in others]))
 
 
-def extract_base(raw: DataFrame) -> DataFrame:
+def extract_base(raw: DataFrame, attributes: Sequence[str] = RAW_ATTRIBUTES) -> DataFrame:
     """Each extract customer's first row in file order, raw attributes as landed."""
     raw = select_raw_columns(raw, ("src_file", "src_line"))
-    return first_by_order(with_position(raw), ["customerID"], list(RAW_ATTRIBUTES), ["pos"])
+    return first_by_order(with_position(raw), ["customerID"], list(attributes), ["pos"])
 
 
-def apply_subscriber_changes(raw: DataFrame, deduped: DataFrame) -> DataFrame:
+def apply_subscriber_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """Current raw record of every live customer: the extract's first row,
     replaced by the attributes of the customer's last change when that is
     an insert or update; customers whose last change is a delete are gone."""
     base = extract_base(raw)
-    last = latest_change_per_customer(deduped).select(
+    last = latest_change_per_customer(changes).select(
         F.col("customerID").alias("_id"), "op", "change_id", "changed_at",
         *[F.col(c).alias(f"_n_{c}") for c in RAW_ATTRIBUTES])
     joined = base.join(last, base["customerID"] == last["_id"], "full_outer")
@@ -76,20 +80,21 @@ def apply_subscriber_changes(raw: DataFrame, deduped: DataFrame) -> DataFrame:
         F.when(upsert, F.col("changed_at")).alias("last_changed_at"))
 
 
-def _events(raw: DataFrame, deduped: DataFrame, base_time: _dt.datetime | None) -> DataFrame:
+def _events(raw: DataFrame, deduped: DataFrame, base_time: _dt.datetime | None,
+            attributes: Sequence[str] = RAW_ATTRIBUTES) -> DataFrame:
     """Extract base rows (op 'B', at ``base_time``) and changes with a known
     op, as one ordered event stream per customer."""
-    base = extract_base(raw)
+    base = extract_base(raw, attributes)
     t0 = base_time or DEFAULT_EXTRACT_TIME
     if t0.tzinfo is None:
         t0 = t0.replace(tzinfo=_dt.timezone.utc)
     ts = F.timestamp_micros(F.lit(int(t0.timestamp() * 1_000_000)))
     base_events = base.select(
         "customerID", ts.alias("ts"), F.lit(BASE_SEQ).cast("long").alias("seq"), F.lit("B").alias("op"),
-        F.lit(None).cast("string").alias("source"), *RAW_ATTRIBUTES)
+        F.lit(None).cast("string").alias("source"), *attributes)
     change_events = deduped.where(F.col("op").isin("I", "U", "D")).select(
         "customerID", F.col("changed_at").alias("ts"), F.col("change_id").alias("seq"), "op", "source",
-        *RAW_ATTRIBUTES)
+        *attributes)
     return base_events.unionByName(change_events)
 
 
@@ -126,7 +131,7 @@ def customer_scd2_history(raw: DataFrame, deduped: DataFrame,
 def churn_transitions(raw: DataFrame, deduped: DataFrame) -> DataFrame:
     """Inserts/updates labelled churned whose previous state (the previous
     change, else the extract row) is absent, a delete, or not churned."""
-    events = _events(raw, deduped, None).withColumn("label", churn_label("Churn"))
+    events = _events(raw, deduped, None, ["Churn"]).withColumn("label", churn_label("Churn"))
     with_prev = neighbor_within_key(events, "customerID", ["ts", "seq"], ["op", "label"], "prev")
     before_ok = F.col("prev").isNull() | (F.col("prev.op") == "D") | (F.col("prev.label") == 0)
     hit = F.col("op").isin("I", "U") & (F.col("label") == 1) & before_ok

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions import utc_date
-from starling.operators.joins import broadcast_if_small
 from starling.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SNAPSHOT_FEATURES
 
 PSI_FLOOR = 0.0001
@@ -38,9 +37,8 @@ def churn_rate_trend(snapshots: DataFrame) -> DataFrame:
     rates = (snapshots.groupBy("as_of_date", "contract")
              .agg((F.count_if(_churned()) / F.count(F.lit(1))).alias("churn_rate")))
     dates = snapshots.select("as_of_date").distinct()
-    n_dates = dates.count()
     prev = dates.select("as_of_date", F.lag("as_of_date").over(Window.orderBy("as_of_date")).alias("prev_date"))
-    current = rates.join(broadcast_if_small(prev, n_dates), "as_of_date")
+    current = rates.join(prev, "as_of_date")
     earlier = rates.select(F.col("as_of_date").alias("p_date"), F.col("contract").alias("p_contract"),
                            F.col("churn_rate").alias("prev_rate"))
     joined = current.join(earlier, (current["prev_date"] == earlier["p_date"])
@@ -155,9 +153,7 @@ def point_in_time_features(changes: DataFrame, snapshots: DataFrame) -> DataFram
                .withColumn("as_of_date", F.max(F.when(F.col("kind") == 0, F.col("day"))).over(w))
                .where(F.col("kind") == 1).select("customer_id", "day", "as_of_date"))
     attrs = snapshots.select("customer_id", "as_of_date", "churn", "tenure", "monthly_charges", "contract")
-    by_key = matched.join(attrs, ["customer_id", "as_of_date"], "left").persist()
-    n_keys = by_key.count()
-    by_key = broadcast_if_small(by_key, n_keys)
+    by_key = matched.join(attrs, ["customer_id", "as_of_date"], "left")
     joined = msgs.join(by_key, (msgs["customerID"] == by_key["customer_id"]) & (msgs["change_date"] == by_key["day"]),
                        "left")
     return joined.select("change_id", msgs["customerID"].alias("customer_id"), "changed_at", "as_of_date",

@@ -18,7 +18,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.joins import broadcast_if_small
 from starling.plans import sqlparts
 from starling.operators.keys import first_by_order
 from starling.schema import (
@@ -46,15 +45,13 @@ class Star:
     """The six warehouse tables of one load, as DataFrames.
 
     ``key_map`` maps every observed combination of the lookup columns to its
-    four surrogate keys (null where a part of that dimension's key is null);
-    ``n_combinations`` bounds the size of every keyed dimension and of it.
+    four surrogate keys (null where a part of that dimension's key is null).
     """
 
     clean: DataFrame
     dim_customer: DataFrame
     dimensions: dict[str, DataFrame]
     key_map: DataFrame
-    n_combinations: int
     fact: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
@@ -78,7 +75,7 @@ def with_position(clean: DataFrame) -> DataFrame:
     line = F.col("src_line")
     checked = F.when((line < 0) | (line >= F.lit(1 << LINE_BITS)) | line.isNull(),
                      F.raise_error(F.lit("src_line out of range"))).otherwise(line)
-    return (clean.join(broadcast_if_small(ranks, n_files), "src_file")
+    return (clean.join(ranks, "src_file")
             .withColumn("pos", F.shiftleft(F.col("file_rank"), LINE_BITS) + checked).drop("file_rank"))
 
 
@@ -97,12 +94,11 @@ def dim_customer(clean: DataFrame, strict: bool = True) -> DataFrame:
     return first_by_order(src, ["customer_id"], list(CUSTOMER_ATTRIBUTES), ["pos"])
 
 
-def attach_keys(rows: DataFrame, key_map: DataFrame, n_combinations: int, how: str = "left") -> DataFrame:
+def attach_keys(rows: DataFrame, key_map: DataFrame, how: str = "left") -> DataFrame:
     """Add the four surrogate keys to rows by their lookup columns (a null
     lookup column matches only the combination that has that null)."""
     right = key_map.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(LOOKUP_COLUMNS)],
                            *SURROGATE_KEYS)
-    right = broadcast_if_small(right, n_combinations)
     cond = reduce(lambda a, b: a & b,
                   [rows[c].eqNullSafe(right[f"_k_{i}"]) for i, c in enumerate(LOOKUP_COLUMNS)])
     return rows.join(right, cond, how).drop(*[f"_k_{i}" for i in range(len(LOOKUP_COLUMNS))])
@@ -132,21 +128,20 @@ def numbered_keys(combos: DataFrame, strict: bool) -> DataFrame:
     return firsts.select("dim", "key", F.row_number().over(order).cast("long").alias("sk"))
 
 
-def _key_tables(positioned: DataFrame, strict: bool) -> tuple[dict[str, DataFrame], DataFrame, int]:
+def _key_tables(positioned: DataFrame, strict: bool) -> tuple[dict[str, DataFrame], DataFrame]:
     """The four keyed dimensions and the key map, kept in executor memory
     (spilling to disk) because every later join reads them. Both are
     deterministic, so a lost block is simply recomputed."""
     combos = lookup_combinations(positioned).persist(StorageLevel.MEMORY_AND_DISK)
-    n = combos.count()
     numbered = numbered_keys(combos, strict).persist(StorageLevel.MEMORY_AND_DISK)
     dims = {d.name: numbered.where(F.col("dim") == d.name).select(
         F.col("sk").alias(d.key), *[F.col("key")[i].alias(c) for i, c in enumerate(d.natural_key)])
         for d in KEYED_DIMENSIONS}
     key_map = combos.select(*LOOKUP_COLUMNS)
     for d in KEYED_DIMENSIONS:
-        key_map = key_map.join(broadcast_if_small(dims[d.name], n), list(d.natural_key), "left")
+        key_map = key_map.join(dims[d.name], list(d.natural_key), "left")
     key_map = key_map.select(*LOOKUP_COLUMNS, *SURROGATE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    return dims, key_map, n
+    return dims, key_map
 
 
 def build_star(clean: DataFrame, strict: bool = True) -> Star:
@@ -157,10 +152,10 @@ def build_star(clean: DataFrame, strict: bool = True) -> Star:
     ids are left to the checks, which need an aggregation.
     """
     positioned = with_position(clean)
-    dims, key_map, n = _key_tables(positioned, strict)
+    dims, key_map = _key_tables(positioned, strict)
     rows = clean.select("customer_id", *LOOKUP_COLUMNS, "tenure", "monthly_charges",
                         "total_charges", "churn")
-    keyed = attach_keys(rows, key_map, n)
+    keyed = attach_keys(rows, key_map)
     if strict:
         keyed = keyed.select(
             _required("customer_id", "fact_customer_churn"),
@@ -170,29 +165,28 @@ def build_star(clean: DataFrame, strict: bool = True) -> Star:
             "tenure", "monthly_charges", "total_charges", "churn")
     fact = keyed.select(*FACT_COLUMNS)
     return Star(clean=clean, dim_customer=dim_customer(positioned, strict), dimensions=dims,
-                key_map=key_map, n_combinations=n, fact=fact)
+                key_map=key_map, fact=fact)
 
 
 def unmapped_rows(clean: DataFrame) -> DataFrame:
     """Clean rows that find no key in at least one of the four keyed
     dimensions (built from the rows whose key parts are all non-null)."""
-    _, key_map, n = _key_tables(with_position(clean), strict=False)
+    _, key_map = _key_tables(with_position(clean), strict=False)
     # Only combinations that miss a key can yield unmapped rows: the lookup
     # joins just those (usually none) instead of every row's keys.
     missing = key_map.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in SURROGATE_KEYS]))
     rows = clean.select("src_file", "src_line", "customer_id", *LOOKUP_COLUMNS)
-    keyed = attach_keys(rows, missing, n, how="inner")
+    keyed = attach_keys(rows, missing, how="inner")
     return keyed.select("src_file", "src_line", "customer_id", *SURROGATE_KEYS)
 
 
-def feature_rows(fact: DataFrame, customers: DataFrame, dimensions: dict[str, DataFrame],
-                 dimension_rows: dict[str, int | None]) -> DataFrame:
+def feature_rows(fact: DataFrame, customers: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Join the star back into one wide row per fact row (inner joins only):
     the fact's measures, the customer's demographics and the names that the
     four surrogate keys stand for."""
     wide = fact.join(customers, "customer_id")
     for d in KEYED_DIMENSIONS:
-        wide = wide.join(broadcast_if_small(dimensions[d.name], dimension_rows.get(d.name)), d.key)
+        wide = wide.join(dimensions[d.name], d.key)
     return wide.select(
         "customer_id", F.col("churn").cast("int").alias("churn"), "tenure", "monthly_charges",
         "total_charges", *CUSTOMER_ATTRIBUTES, "contract", "paperless_billing", "payment_method",
@@ -206,7 +200,7 @@ def feature_view(star: Star) -> DataFrame:
     the four keys replaces the four dimension joins."""
     names = star.key_map.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in SURROGATE_KEYS]))
     wide = (star.fact.join(star.dim_customer, "customer_id")
-            .join(broadcast_if_small(names, star.n_combinations), list(SURROGATE_KEYS)))
+            .join(names, list(SURROGATE_KEYS)))
     return wide.select(
         "customer_id", F.col("churn").cast("int").alias("churn"), "tenure", "monthly_charges",
         "total_charges", *CUSTOMER_ATTRIBUTES, "contract", "paperless_billing", "payment_method",

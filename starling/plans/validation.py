@@ -98,8 +98,7 @@ def check_foreign_key(star: Star) -> DataFrame:
              .select("customer_id", F.lit("customer_id").alias("key_name"),
                      F.col("customer_id").alias("key_value"))]
     for d in KEYED_DIMENSIONS:
-        dim_keys = F.broadcast(star.dimensions[d.name].select(d.key)) \
-            if star.n_combinations <= 200_000 else star.dimensions[d.name].select(d.key)
+        dim_keys = star.dimensions[d.name].select(d.key)
         parts.append(fact.where(F.col(d.key).isNotNull()).join(dim_keys, d.key, "left_anti")
                      .select("customer_id", F.lit(d.key).alias("key_name"),
                              F.col(d.key).cast("string").alias("key_value")))
@@ -175,13 +174,6 @@ def change_record_violations(changes: DataFrame) -> DataFrame:
             .select("change_id", "received_at", F.col("customerID").alias("customer_id"), "rule", "raw_value"))
 
 
-def raise_if_any(df: DataFrame, what: str, limit: int = 5) -> None:
-    """Fail with a few examples when a violation query returns rows."""
-    sample = df.limit(limit).collect()
-    if sample:
-        raise LoadRejected(f"{what}: e.g. {[tuple(r) for r in sample]}")
-
-
 # --- the same results stated in SQL (DuckDB) ------------------------------------------
 
 _CLEAN = sqlparts.clean_cte()

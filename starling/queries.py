@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
 from starling.plans import analytics, changes, cleaning, model, snapshots, star, validation
-from starling.schema import FEATURE_SCHEMA
+from starling.schema import CHANGE_COLUMNS, FEATURE_SCHEMA
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
 from starling.streaming import feeds
@@ -273,8 +273,9 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the change feed ------------------------------------------------------------------
 
-def _deduped(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.dedupe_changes(read_changes(spark, folder))
+def _deduped(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The feed without repeated deliveries; with ``columns``, only those and change_id."""
+    return changes.dedupe_changes(read_changes(spark, folder), columns or CHANGE_COLUMNS)
 
 
 def dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,13 +285,13 @@ def dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_change_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's most recent change, deletes included."""
-    return changes.latest_change_per_customer(_deduped(spark, folder))
+    return changes.latest_change_per_customer(read_changes(spark, folder))
 
 
 def apply_subscriber_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the extract and store the current raw record of
     every live customer as a table; the stored table."""
-    merged = changes.apply_subscriber_changes(read_extract(spark, folder), _deduped(spark, folder))
+    merged = changes.apply_subscriber_changes(read_extract(spark, folder), read_changes(spark, folder))
     path = f"{new_run_dir(spark, 'apply_subscriber_changes')}/subscribers_current"
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -307,17 +308,18 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Late arrivals and worst delay per event day and source system."""
-    return changes.late_change_report(_deduped(spark, folder))
+    return changes.late_change_report(_deduped(spark, folder, "changed_at", "received_at", "source"))
 
 
 def change_counts_topk_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 customers with the most changes, ties kept."""
-    return changes.change_counts_topk_customers(_deduped(spark, folder))
+    return changes.change_counts_topk_customers(_deduped(spark, folder, "customerID", "changed_at"))
 
 
 def churn_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Changes that turn a customer from not churned to churned."""
-    return changes.churn_transitions(read_extract(spark, folder), _deduped(spark, folder))
+    feed = _deduped(spark, folder, "customerID", "op", "changed_at", "source", "Churn")
+    return changes.churn_transitions(read_extract(spark, folder), feed)
 
 
 def approx_distinct_changed_customers_daily(spark: SparkSession, folder: str) -> DataFrame:

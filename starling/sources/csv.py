@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.joins import broadcast_if_small
 from starling.operators.keys import number_in_order
 from starling.sources.tables import select_raw_columns
 
@@ -31,7 +30,6 @@ def read_csv_extract(spark: SparkSession, path: str, multi_line: bool = False) -
         F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_block_start").alias("b"),
                  F.monotonically_increasing_id().alias("m")).alias("_order"))
     numbered = number_in_order(located, "_order", "_pos")
-    firsts = numbered.groupBy("src_file").agg(F.min("_pos").alias("_first")).persist()
-    n_files = firsts.count()
-    lines = numbered.join(broadcast_if_small(firsts, n_files), "src_file")
+    firsts = numbered.groupBy("src_file").agg(F.min("_pos").alias("_first"))
+    lines = numbered.join(firsts, "src_file")
     return lines.select(*raw.columns, "src_file", (F.col("_pos") - F.col("_first") + 2).alias("src_line"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from starling_testing import data_dir, to_pandas
 from starling import queries
 from starling.operators.keys import number_in_order
-from starling.operators.ranking import rank_descending
+from starling.operators.ranking import rank_descending, top_k_with_ties
 from starling.operators.sequence import neighbor_within_key
 
 
@@ -58,6 +58,17 @@ def test_rank_descending_matches_definition(spark):
         assert got[i] == expect
 
 
+def test_top_share_keeps_ties_at_the_cut(spark):
+    values = [i % 40 for i in range(1000)] + [None] * 5
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v int").repartition(6)
+    present = [v for v in values if v is not None]
+    rank = {v: 1 + sum(w > v for w in present) for v in set(present)}
+    for k in (1, 60, 400, 5000):
+        got = sorted((r["i"], r["rank"]) for r in top_k_with_ties(df, "v", k).collect())
+        assert got == [(i, rank[v]) for i, v in enumerate(values) if v is not None and rank[v] <= k]
+    assert top_k_with_ties(df.where("v is null"), "v", 3).count() == 0
+
+
 def test_approx_distinct_customers_within_five_percent(spark):
     folder = data_dir("sf0.01")
     exact = {r["d"]: r["n"] for r in spark.read.parquet(f"{folder}/subscriber_changes.parquet")
@@ -107,6 +118,11 @@ def test_core_plans_stay_in_the_jvm(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_change_aggregations_combine_before_the_shuffle(spark):
+def test_latest_change_takes_one_shuffle_after_combining(spark):
     plan = _plan(queries.latest_change_per_customer(spark, data_dir("sf0.001")))
-    assert "partial_max_by" in plan and "partial_min_by" in plan
+    assert "partial_max_by" in plan and plan.count("Exchange") == 1
+
+
+def test_lateness_reads_only_its_columns(spark):
+    plan = _plan(queries.late_change_report(spark, data_dir("sf0.001")))
+    assert "received_at" in plan and "customerID" not in plan and "PaymentMethod" not in plan
