@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starling.llm.batches import by_size
+
 # Distinct words whose ids a Python worker keeps, about 200 bytes each.
 REMEMBERED_WORDS = 250_000
 # Punctuation that the tokenizer splits from a letter or digit before it.
@@ -82,8 +84,7 @@ def token_pieces(docs: DataFrame, max_tokens: int, end_id: int, tokenizer: str,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in by_size(batch, 1, 1 << 20):
                 rows, piece, start, ids = [], [], [], []
                 for row, encoded in enumerate(word_ids(definition).encode_batch(part.column(1).to_pylist())):
                     whole = np.append(np.frombuffer(encoded, "<u4"), np.uint32(end_id))
