@@ -143,13 +143,19 @@ def _ordered_sets(docs: DataFrame, width: int, percent: int, parts: int) -> tupl
         edges = (np.arange(1, parts, dtype=float) / parts * 2.0**64).astype(np.uint64)
         for batch in batches:
             for part in by_size(batch, 0, 32 << 20):
-                sets = ngram_sets(part.column(0).to_pylist(), width)
-                ids, once = np.unique(_set_ids(sets), return_index=True)
-                ids, sets = ids[ids != 0], [sets[i] for i, found in zip(once, ids) if found]
-                if not sets:
+                found: dict[int, np.ndarray] = {}
+                for piece in by_size(part, 0, 4 << 20):
+                    sets = ngram_sets(piece.column(0).to_pylist(), width)
+                    found.update(zip(_set_ids(sets).tolist(), sets))
+                found.pop(0, None)
+                if not found:
                     continue
+                ids, sets = np.array(list(found), np.int64), list(found.values())
                 sizes = np.array([len(s) for s in sets], "<u4")
-                cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
+                cuts = np.zeros((len(sets), parts + 1), np.int32)
+                cuts[:, -1] = sizes
+                for row, s in zip(cuts, sets):
+                    row[1:-1] = np.searchsorted(s, edges)
                 for k in range(parts):
                     here = np.flatnonzero(cuts[:, k + 1] > cuts[:, k])
                     if len(here):
@@ -163,15 +169,18 @@ def _ordered_sets(docs: DataFrame, width: int, percent: int, parts: int) -> tupl
         ids, size, run, gram = _joined(table, ("set_id", "<i8"), ("size", "<u4"), ("run", "<u4"), ("gram", "<u8"))
         ids, size = np.repeat(ids, run), np.repeat(size, run)
         order = np.lexsort((ids, gram))
-        ids, size, gram = ids[order], size[order], gram[order]
         new = np.ones(len(gram), bool)
-        new[1:] = (gram[1:] != gram[:-1]) | (ids[1:] != ids[:-1])
-        ids, size, gram = ids[new], size[new], gram[new]
-        _, at, count = np.unique(gram, return_inverse=True, return_counts=True)
-        shared = count[at] > 1
-        ids, size = ids[shared], size[shared]
-        often = np.minimum(count[at][shared], (1 << 15) - 1).astype(np.uint64)
-        token = (often << np.uint64(48)) | (gram[shared] & np.uint64((1 << 48) - 1))
+        new[1:] = (np.diff(gram[order]) != 0) | (np.diff(ids[order]) != 0)
+        order = order[new]
+        gram = gram[order]
+        first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+        count = np.diff(np.append(first, len(gram)))
+        count = np.repeat(count, count)
+        shared = count > 1
+        order, gram, count = order[shared], gram[shared], count[shared]
+        ids, size = ids[order], size[order]
+        often = np.minimum(count, (1 << 15) - 1).astype(np.uint64)
+        token = (often << np.uint64(48)) | (gram & np.uint64((1 << 48) - 1))
         target = (ids.view(np.uint64) * MIX >> np.uint64(32)).astype(np.int64) % parts
         order = np.lexsort((ids, target))
         ids, size, token, target = ids[order], size[order], token[order], target[order]
