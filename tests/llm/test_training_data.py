@@ -207,7 +207,45 @@ def test_language_model_counts_and_gain(spark):
 
 
 def test_predictive_probabilities_sum_to_one():
-    gram = np.array([(a << 16) | b for a in range(3) for b in range(4)])
-    model = language_model.sample_model(gram, np.arange(1, 13), np.arange(12) % 5 > 0, 6, 3, 0)
-    for context in (0, 2, 9):
-        assert abs(model.probability((context << 16) | np.arange(1 << 16)).sum() - 1) < 1e-4
+    count = np.arange(12).reshape(3, 4) % 5
+    tables = np.minimum(count, 2)
+    sent, distinct = tables.sum(axis=0), 4
+    left = count - language_model.DISCOUNT[1] * tables
+    none = np.zeros(4)
+    for row, customers, own in [*zip(left, count.sum(axis=1), tables.sum(axis=1)), (none, 0, 0)]:
+        seen = language_model.predictive(row, customers, own, sent, sent.sum(), distinct)
+        unseen = language_model.predictive(none, customers, own, none, sent.sum(), distinct)
+        assert abs(seen.sum() + unseen.sum() - 1) < 1e-9
+
+
+@pytest.mark.parametrize("most", [60, 20])
+def test_tables_follow_their_exact_distribution(most):
+    discount, rate, n = language_model.DISCOUNT[1], np.array([0.5, 4.0, 30.0, 200.0]), 60
+    # All ways to seat the customers one by one, each at a new or a taken table.
+    weight = np.zeros((len(rate), n + 1))
+    weight[:, 0] = 1
+    for seated in range(n):
+        weight = np.maximum(seated - discount * np.arange(n + 1), 0) * weight + rate[:, None] * np.pad(weight, ((0, 0), (1, 0)))[:, :-1]
+        weight /= weight.sum(axis=1, keepdims=True)
+    exact = weight @ np.arange(n + 1)
+    drawn = language_model.draw_tables(np.full(80_000, n), np.repeat(rate, 20_000), language_model.log_stirling(most, discount),
+                                       discount, np.random.default_rng(0)).reshape(4, -1).mean(axis=1)
+    # Beyond the exact table the normal limit may be off by a table.
+    assert np.allclose(drawn, exact, atol=0.15 if most == n else 1.0)
+
+
+def test_rare_words_keep_their_own_context(spark):
+    texts = [" ".join(f"a{i} b{i}" for i in range(k, k + 100)) for k in range(0, 40_000, 100)] * 3
+    rows = language_model.score_texts(_docs(spark, texts)).toPandas()
+    # Half of the words follow from the word before them.
+    assert (rows["score"] > 0.75 * rows["base_score"]).mean() > 0.95
+
+
+def test_groups_of_word_pairs_agree_with_one(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.5, 60) % 500) for _ in range(300)]
+    one = language_model.score_texts(_docs(spark, texts)).toPandas().sort_values("doc_id")
+    monkeypatch.setattr(language_model, "TOKENS_PER_GROUP", 4_000)
+    many = language_model.score_texts(_docs(spark, texts)).toPandas().sort_values("doc_id")
+    assert one["n_known"].tolist() == many["n_known"].tolist() and np.allclose(one["base_score"], many["base_score"])
+    assert np.allclose(one["score"], many["score"], rtol=0.01)
