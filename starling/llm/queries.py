@@ -1,13 +1,13 @@
-"""Named queries over the training-data tables: documents, pages, benchmark and
-labels. Each takes (spark, folder) and returns its whole result."""
+"""Named queries over the training-data tables: documents, pages, benchmark, labels
+and embeddings. Each takes (spark, folder) and returns its whole result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import (decontamination, language_model, packed_ids, packing, quality_model, quality_rules, secrets,
-                          sharding, similarity_join, warc)
+from starling.llm import (decontamination, language_id, language_model, packed_ids, packing, quality_model, quality_rules,
+                          secrets, sharding, similarity_join, warc, whitening)
 from starling.sources.tables import read_table
 from starling.workspace import new_run_dir
 
@@ -64,3 +64,18 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and the verdict of learned rules."""
     judged = quality_rules.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return language_id.predict_language(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every finite embedding."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", whitening.on_grid("embedding").alias("x"))
+    white = whitening.whiten(rows, "x")
+    return white.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
