@@ -17,12 +17,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions import null_tokens_to_null, resolve_date
+from starling.functions import null_tokens_to_null, resolve_date, utc_date
 from starling.functions.cleaning import parsed_is_number, parsed_is_whole, with_parsed_numbers
+from starling.operators.lineage import cut_lineage
 from starling.plans import validation
+from starling.plans.changes import apply_subscriber_changes, records_by_day
 from starling.plans.cleaning import clean_subscribers
 from starling.plans.star import build_star, feature_rows
-from starling.schema import KEYED_DIMENSIONS, RENAME, SNAPSHOT_COLUMNS, WAREHOUSE_TABLES
+from starling.schema import FEATURE_SCHEMA, KEYED_DIMENSIONS, RENAME, SNAPSHOT_COLUMNS, WAREHOUSE_TABLES
 from starling.sinks.feature_store import FeatureStore
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import select_raw_columns
@@ -151,16 +153,46 @@ def refresh_warehouse_from_changes(spark: SparkSession, raw: DataFrame, changes:
     applied. Whatever else breaks the load's rules rejects the whole refresh and
     leaves the previous warehouse and store as they were. Returns the rows per
     published table."""
-    from starling.plans.changes import apply_subscriber_changes
-    quarantine = f"{warehouse.root}/quarantine/{uuid.uuid4().hex}"
-    validation.change_record_violations(changes).write.parquet(quarantine)
-    set_aside = spark.read.parquet(quarantine).select("change_id").distinct()
-    merged = apply_subscriber_changes(raw, changes.join(set_aside, "change_id", "left_anti"))
+    valid = set_invalid_aside(changes, f"{warehouse.root}/quarantine")
+    merged = apply_subscriber_changes(raw, valid)
     counts = load_warehouse(spark, merged_as_extract(merged), warehouse)
     build_feature_snapshot(spark, warehouse, store, as_of)
     return counts
 
 
+def set_invalid_aside(changes: DataFrame, quarantine: str) -> DataFrame:
+    """Write the changes that break a load rule, with the rule, to a new folder below
+    ``quarantine``; all other changes."""
+    folder = f"{quarantine}/{uuid.uuid4().hex}"
+    validation.change_record_violations(changes).write.parquet(folder)
+    set_aside = changes.sparkSession.read.parquet(folder).select("change_id").distinct()
+    return changes.join(set_aside, "change_id", "left_anti")
+
+
+def backfill_feature_snapshots(spark: SparkSession, raw: DataFrame, changes: DataFrame, store: FeatureStore) -> DataFrame:
+    """Rebuild the store's rows for every UTC day of the change feed from each
+    customer's record as it was at the day's end; the rows written.
+
+    Changes count from the day they were made, however late they arrived. Those that
+    break a load rule are set aside, as in ``refresh_warehouse_from_changes``. All
+    days are replaced in one commit and other dates stay. A record that still breaks
+    a rule fails the backfill and leaves the store as it was. The feed is read once
+    for all days: customers keep one record for each day they changed on."""
+    days = [r["d"] for r in changes.select(utc_date("changed_at").alias("d")).where("d is not null").distinct().sort("d").collect()]
+    records = cut_lineage(records_by_day(raw, set_invalid_aside(changes, f"{store.path}/_quarantine"), days))
+    # A customer has one record a day, so their ids repeat across days only.
+    problems = {rule: n for rule, n in load_rule_violations(records).items() if n and not rule.startswith("repeated:")}
+    if problems:
+        raise validation.LoadRejected(f"records break load rules: {problems}")
+    feed_days = F.array(*map(F.lit, days)).cast("array<date>")
+    first = F.array_position(feed_days, F.to_date("src_file")).cast("int")
+    rows = clean_subscribers(records).select(
+        F.explode(F.slice(feed_days, first, F.col("src_line").cast("int"))).alias("as_of_date"),
+        *[F.col(f.name).cast(f.dataType) for f in FEATURE_SCHEMA.fields])
+    store.replace_dates(rows, days)
+    return store.read().where(F.col("as_of_date").isin(days))
+
+
 # --- the same results stated in SQL (DuckDB) ------------------------------------------
 
 def _star_sql(select: str) -> str:

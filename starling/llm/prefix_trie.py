@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.hot_keys import join_by_frequency, number_within
@@ -121,7 +121,7 @@ def _subtree_totals(nodes: DataFrame) -> DataFrame:
     totals = running(arcs.withColumns({"own_leaves": F.col("leaves"), "own_saved": F.col("saved")}), ["tour"], "position",
                      ["leaves", "saved"])
 
-    def within(column: str) -> F.Column:
+    def within(column: str) -> Column:
         return F.sum(F.when(F.col("b") % 2 == 1, F.col(column)).otherwise(F.col(f"own_{column}") - F.col(column)))
 
     return totals.groupBy(F.col("a").alias("conv_id"), F.floor(F.col("b") / 2).alias("depth")).agg(

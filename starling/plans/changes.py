@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions import churn_label, utc_date
@@ -80,6 +80,28 @@ def apply_subscriber_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(upsert, F.col("changed_at")).alias("last_changed_at"))
 
 
+def records_by_day(raw: DataFrame, changes: DataFrame, days: Sequence[_dt.date]) -> DataFrame:
+    """Each customer's raw records at the ends of ``days`` (all UTC days that changes
+    fall on, in order), one row for each run of days with the same record.
+
+    The result looks like an extract: ``src_file`` is the record's first day and
+    ``src_line`` the number of ``days`` for which it stands. Customers who are
+    removed by a day have no record for it."""
+    order = F.struct("changed_at", "change_id", (-F.unix_micros("received_at")).alias("earliest"))
+    last = changes.groupBy("customerID", utc_date("changed_at").alias("day")).agg(
+        F.max_by(F.struct("op", *RAW_ATTRIBUTES), order).alias("_c"))
+    before = F.lit("0001-01-01").cast("date")
+    records = last.select("customerID", "day", "_c.*").unionByName(
+        extract_base(raw).select("customerID", before.alias("day"), F.lit("B").alias("op"), *RAW_ATTRIBUTES))
+    # At most one row a day and customer, so a busy customer is no large group.
+    until = F.lead("day").over(Window.partitionBy("customerID").orderBy("day"))
+    standing = F.filter(F.array(*map(F.lit, days)).cast("array<date>"),
+                        lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return (records.withColumn("until", until).where("op <> 'D'").withColumn("_days", standing).where(F.size("_days") > 0)
+            .select("customerID", *RAW_ATTRIBUTES, F.col("_days")[0].cast("string").alias("src_file"),
+                    F.size("_days").cast("long").alias("src_line")))
+
+
 def _events(raw: DataFrame, deduped: DataFrame, base_time: _dt.datetime | None,
             attributes: Sequence[str] = RAW_ATTRIBUTES) -> DataFrame:
     """Extract base rows (op 'B', at ``base_time``) and changes with a known
@@ -98,34 +120,43 @@ def _events(raw: DataFrame, deduped: DataFrame, base_time: _dt.datetime | None,
     return base_events.unionByName(change_events)
 
 
-def _same_attributes(a: str, b: str) -> Column:
-    cond = F.lit(True)
-    for c in RAW_ATTRIBUTES:
-        cond = cond & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return cond
+def record_digest() -> Column:
+    """SHA-256 of the 20 attributes that tells null from text: records with equal
+    digests are equal."""
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_ATTRIBUTES]
+    return F.sha2(F.concat(*parts), 256)
 
 
-def customer_scd2_history(raw: DataFrame, deduped: DataFrame,
-                          extract_time: _dt.datetime | None = None) -> DataFrame:
+def customer_events(raw: DataFrame, deduped: DataFrame, extract_time: _dt.datetime | None = None) -> DataFrame:
+    """What a customer's history is made of: the first extract row, at
+    ``extract_time``, and all changes, each with its raw record."""
+    return _events(raw, deduped, extract_time).drop("source")
+
+
+def history_of(events: DataFrame) -> DataFrame:
     """Type-2 versions of each customer's raw record with validity intervals.
 
-    A version opens at the extract row (valid from ``extract_time``), at an
-    insert/update that differs from the open version, or at an
-    insert/update when no version is open; it closes at the next opening or
-    delete."""
-    events = _events(raw, deduped, extract_time).withColumn("rec", F.struct(*RAW_ATTRIBUTES))
-    with_prev = neighbor_within_key(events, "customerID", ["ts", "seq"], ["op", "rec"], "prev")
-    upsert = F.col("op").isin("B", "I", "U")
+    A version opens at the extract row, at an insert or update that differs from the
+    open version, or at one when no version is open; it closes at the next opening or
+    delete. Events are ordered with a digest in place of their record, which joins
+    only the versions."""
+    slim = events.select("customerID", "ts", "seq", "op", record_digest().alias("digest"))
+    with_prev = neighbor_within_key(slim, "customerID", ["ts", "seq"], ["op", "digest"], "prev")
     no_open = F.col("prev").isNull() | (F.col("prev.op") == "D")
-    opens = upsert & (no_open | ~_same_attributes("rec", "prev.rec"))
+    opens = (F.col("op") != "D") & (no_open | (F.col("digest") != F.col("prev.digest")))
     closes_only = (F.col("op") == "D") & ~no_open
-    bounds = with_prev.where(opens | closes_only).select("customerID", "ts", "seq", "op", "rec")
+    bounds = with_prev.where(opens | closes_only).select("customerID", "ts", "seq", "op")
     with_next = neighbor_within_key(bounds, "customerID", ["ts", "seq"], ["ts"], "nxt", direction="next")
-    versions = with_next.where(F.col("op") != "D")
-    return versions.select(
+    versions = with_next.where(F.col("op") != "D").select(F.col("customerID").alias("_id"), F.col("seq").alias("_seq"), "nxt")
+    return events.join(versions, (F.col("seq") == F.col("_seq")) & F.col("customerID").eqNullSafe(F.col("_id"))).select(
         F.col("customerID").alias("customer_id"), F.col("ts").alias("valid_from"),
-        F.col("nxt.ts").alias("valid_to"), F.col("nxt").isNull().alias("is_current"),
-        *[F.col(f"rec.{c}").alias(c) for c in RAW_ATTRIBUTES])
+        F.col("nxt.ts").alias("valid_to"), F.col("nxt").isNull().alias("is_current"), *RAW_ATTRIBUTES)
+
+
+def customer_scd2_history(raw: DataFrame, deduped: DataFrame,
+                          extract_time: _dt.datetime | None = None) -> DataFrame:
+    """The type-2 history of an extract and all changes since, from scratch."""
+    return history_of(customer_events(raw, deduped, extract_time))
 
 
 def churn_transitions(raw: DataFrame, deduped: DataFrame) -> DataFrame:
@@ -139,6 +170,24 @@ def churn_transitions(raw: DataFrame, deduped: DataFrame) -> DataFrame:
                                        F.col("ts").alias("changed_at"), "source")
 
 
+def change_bursts(deduped: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Runs of two or more changes of a customer, each at most ``gap`` after the one
+    before: their first and last time, changes, sources, and changes that repeat the
+    operation and record of the change before.
+
+    Changes of a run are summed up where they lie before a customer's runs meet."""
+    slim = deduped.select("customerID", "changed_at", "change_id", "source", F.sha2(
+        F.concat(F.coalesce("op", F.lit("")), F.lit(" "), record_digest()), 256).alias("digest"))
+    compared = neighbor_within_key(slim, "customerID", ["changed_at", "change_id"], ["changed_at", "digest"], "prev")
+    near = F.col("changed_at") <= F.col("prev.changed_at") + F.expr(f"INTERVAL {gap}")
+    idle = near & (F.col("digest") == F.col("prev.digest"))
+    return (compared.groupBy("customerID", F.session_window("changed_at", gap))
+            .agg(F.min("changed_at").alias("started_at"), F.max("changed_at").alias("ended_at"),
+                 F.count(F.lit(1)).alias("n_changes"), F.size(F.collect_set("source")).cast("long").alias("n_sources"),
+                 F.count_if(idle).alias("n_idle")).where("n_changes > 1")
+            .select(F.col("customerID").alias("customer_id"), "started_at", "ended_at", "n_changes", "n_sources", "n_idle"))
+
+
 def late_change_report(deduped: DataFrame) -> DataFrame:
     delay = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(1_000_000.0)
     return (deduped.select(utc_date("changed_at").alias("event_date"), "source", delay.alias("delay"))
@@ -236,6 +285,15 @@ CHURN_TRANSITIONS_SQL = (
     "SELECT seq AS change_id, customerID AS customer_id, ts AS changed_at, source FROM p "
     "WHERE op IN ('I', 'U') AND label = 1 AND (k = 1 OR p_op = 'D' OR p_label = 0)")
 
+CHANGE_BURSTS_SQL = (
+    f"WITH {_DEDUP}, p AS (SELECT *, lag(changed_at) OVER w AS p_at, op IS NOT DISTINCT FROM lag(op) OVER w AND "
+    + " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in RAW_ATTRIBUTES)
+    + " AS same FROM dedup WINDOW w AS (PARTITION BY customerID ORDER BY changed_at, change_id)), "
+    "f AS (SELECT *, coalesce(changed_at <= p_at + INTERVAL 30 MINUTE, false) AS near FROM p), "
+    "r AS (SELECT *, count_if(NOT near) OVER (PARTITION BY customerID ORDER BY changed_at, change_id) AS run FROM f) "
+    "SELECT customerID AS customer_id, min(changed_at) AS started_at, max(changed_at) AS ended_at, count(*) AS n_changes, "
+    "count(DISTINCT source) AS n_sources, count_if(near AND same) AS n_idle FROM r GROUP BY customerID, run HAVING count(*) > 1")
+
 LATE_CHANGE_REPORT_SQL = (
     f"WITH {_DEDUP} SELECT CAST(timezone('UTC', changed_at) AS DATE) AS event_date, source, "
     "count(*) AS n_changes, count_if(epoch_us(received_at) - epoch_us(changed_at) > 3600000000) AS n_late, "

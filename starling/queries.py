@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
-from starling.plans import analytics, changes, cleaning, model, snapshots, star, validation
+from starling.plans import analytics, changes, cleaning, model, retention, snapshots, spelling, star, validation
 from starling.schema import CHANGE_COLUMNS, FEATURE_SCHEMA
+from starling.sinks.customer_history import CustomerHistory
 from starling.sinks.warehouse import Warehouse
 from starling.sources.tables import read_changes, read_extract, read_snapshots
 from starling.streaming import feeds
@@ -219,6 +220,21 @@ def churn_lift_by_service(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.churn_lift_by_service(_features(spark, folder))
 
 
+def retention_curve_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers expected to stay beyond each month of tenure, per contract."""
+    return retention.retention_curve(_features(spark, folder))
+
+
+def expected_revenue_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """What each remaining customer can be expected to pay over the next twelve months."""
+    return retention.expected_revenue(_features(spark, folder))
+
+
+def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids and categories that differ only in case or white space."""
+    return spelling.spelling_variants(read_extract(spark, folder), _deduped(spark, folder, *spelling.COLUMNS))
+
+
 # --- the feature store's history ------------------------------------------------------
 
 def snapshot_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,12 +314,17 @@ def apply_subscriber_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 history of every customer's raw record, stored as a table;
-    the stored table."""
-    history = changes.customer_scd2_history(read_extract(spark, folder), _deduped(spark, folder))
-    path = f"{new_run_dir(spark, 'customer_scd2_history')}/customer_history"
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Type-2 history of every customer's raw record: a stored table that starts with
+    the extract and takes in the feed."""
+    history = CustomerHistory(spark, f"{new_run_dir(spark, 'customer_scd2_history')}/customer_history")
+    history.start(read_extract(spark, folder))
+    history.merge(read_changes(spark, folder))
+    return history.read()
+
+
+def change_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of changes to one customer that follow each other within 30 minutes."""
+    return changes.change_bursts(_deduped(spark, folder))
 
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,6 +420,13 @@ def churn_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return model.churn_model_backtest(snaps, snapshots.stored_dates(snaps))
 
 
+def next_snapshot_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of every customer to have churned by the next snapshot, from what was
+    known on the date."""
+    snaps = read_snapshots(spark, folder)
+    return model.next_snapshot_churn_risk(snaps, snapshots.stored_dates(snaps))
+
+
 def train_churn_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the gradient-boosted classifier on the stored snapshots and the
     current feature rows, save it with its hold-out metrics; the metrics."""

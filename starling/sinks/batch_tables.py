@@ -19,15 +19,19 @@ from starling.sinks.warehouse import path_exists
 
 
 class AppendTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    """``folders`` names columns by which the files are split further, so that reads
+    filtered on them open only the matching files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, folders: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.folders = folders
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         (df.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+         .partitionBy(*self.folders, "batch_id").parquet(self.path))
 
     def read_with_batches(self) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])

@@ -4,7 +4,8 @@ Every write goes to a new version folder and counts only once its commit record
 is appended; readers take each date's newest committed version. A write that
 fails or stops at any point, also between the last row and the commit, therefore
 leaves the date's old rows in place, and other dates are never touched. Deleting
-a date commits that it has no rows.
+a date commits that it has no rows, and then removes its files as far as this
+process wrote them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.schema import FEATURE_SCHEMA, SNAPSHOT_COLUMNS
+from starling.sinks.folders import find_folders, note_made, remove_made
 from starling.sinks.warehouse import path_exists
 
 # On disk the partition columns come last.
@@ -24,6 +26,10 @@ STORED_SCHEMA = T.StructType(list(FEATURE_SCHEMA.fields) + [T.StructField("as_of
 COMMIT_SCHEMA = "version string, as_of_date date, row_count long"
 
 
+def _new_version() -> str:
+    return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def _as_date(d: _dt.date | str) -> _dt.date:
     return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
 
@@ -76,8 +82,8 @@ class FeatureStore:
     def stage(self, rows: DataFrame) -> tuple[str, dict[_dt.date, int]]:
         """Write rows to a new version that no reader sees yet; the version and
         the number of rows per date."""
-        version = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/version={version}"
+        version = _new_version()
+        folder = note_made(f"{self.path}/version={version}")
         rows.select(*STORED_SCHEMA.fieldNames()).write.partitionBy("as_of_date").parquet(folder)
         written = self.spark.read.schema(STORED_SCHEMA).parquet(folder).groupBy("as_of_date").count().collect()
         return version, {row["as_of_date"]: row["count"] for row in written}
@@ -106,8 +112,31 @@ class FeatureStore:
         self.commit(version, {day: counts.get(day, 0)})
         return counts.get(day, 0)
 
-    def delete_date(self, d: _dt.date | str) -> None:
-        """Leave date ``d`` without rows; other dates stay."""
-        if _as_date(d) in self.current_versions():
-            version = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-            self.commit(version, {_as_date(d): 0})
+    def replace_dates(self, rows: DataFrame, dates: list[_dt.date]) -> None:
+        """Make ``rows`` the only rows of all ``dates``, in one commit. Dates without
+        rows end up empty; rows of other dates are an error."""
+        inside = F.when(F.col("as_of_date").isin(*dates), F.lit(True)).otherwise(F.raise_error(F.lit("row of another date")))
+        version, counts = self.stage(rows.where(inside))
+        self.commit(version, {d: counts.get(d, 0) for d in dates})
+
+    def date_folders(self) -> dict[str, tuple[str, _dt.date]]:
+        """All stored date folders, current or not, by their path below the store."""
+        found = [path.split("/")[-2:] for path in find_folders(self.spark, f"{self.path}/version=*/as_of_date=*")]
+        return {f"{v}/{d}": (v.split("=", 1)[1], _as_date(d.split("=", 1)[1])) for v, d in found}
+
+    def delete_date(self, d: _dt.date | str) -> list[str]:
+        """Leave date ``d`` without rows; other dates stay.
+
+        Its files, those of replaced versions included, are removed if this process
+        wrote them. Returns the folders that earlier runs wrote and that still hold
+        rows of the date."""
+        day = _as_date(d)
+        if day in self.current_versions():
+            self.commit(_new_version(), {day: 0})
+        return remove_made(self.spark, self.path, [f for f, (_, date) in self.date_folders().items() if date == day])
+
+    def remove_superseded(self) -> list[str]:
+        """Remove replaced versions of dates and what stopped writes left, as far as
+        this process wrote them; returns the folders of earlier runs that remain."""
+        current = {(version, day) for day, version in self.current_versions().items()}
+        return remove_made(self.spark, self.path, [f for f, key in self.date_folders().items() if key not in current])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.schema import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from starling.sinks.folders import find_folders, note_made, remove_made
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
@@ -84,6 +85,7 @@ class Warehouse:
         """
         now = _dt.datetime.now(_dt.timezone.utc)
         load_id = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        note_made(f"{self.root}/loads/{load_id}")
         counts: dict[str, int] = {}
 
         def write(name: str) -> int:
@@ -109,3 +111,10 @@ class Warehouse:
             COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commit_log)
         return load_id, counts
+
+    def remove_superseded(self) -> list[str]:
+        """Remove replaced and stopped loads as far as this process wrote them; returns
+        the folders of earlier runs that remain. No load may be running."""
+        latest = self.latest_load()
+        loads = [path.rsplit("/", 1)[1] for path in find_folders(self.spark, f"{self.root}/loads/*")]
+        return remove_made(self.spark, f"{self.root}/loads", [load for load in loads if load != latest])

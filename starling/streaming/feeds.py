@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starling.operators.lineage import cut_lineage
 from starling.plans.changes import churn_transitions
 from starling.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
 from starling.sinks.batch_tables import AppendTable, UpsertTable
@@ -204,45 +205,52 @@ class WatermarkCountsJob:
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("change_id", T.LongType()),
-    T.StructField("changed_at", T.TimestampType()), T.StructField("source", T.StringType())])
+    T.StructField("changed_at", T.TimestampType()), T.StructField("source", T.StringType()),
+    T.StructField("stands", T.BooleanType()), T.StructField("bucket", T.IntegerType())])
 
 
 class ChurnAlertJob:
     """Alerts for changes that turn a customer from not churned to churned,
     judged in event order even when changes arrive late.
 
-    Each micro-batch appends its first-seen changes to an event log, then
-    re-judges the customers it touched over their logged changes and the
-    extract, and writes those customers' alert sets; readers take each
-    customer's set from its latest batch, so an alert that a late change
-    invalidates is withdrawn and none is listed twice. Re-judging reads a
-    touched customer's whole logged history, so the cost of a batch grows
-    with the history of the customers it touches."""
+    Each micro-batch appends its first-seen changes to an event log, judges the
+    customers it touched again over their logged changes and the extract, and
+    writes only what differs from the alerts written by earlier batches: new
+    alerts, and withdrawals of alerts that a late change made wrong. Log and alerts
+    lie in buckets of customers, of which a batch reads those it touches. A batch
+    that is run again after a restart replaces its own output."""
 
-    def __init__(self, spark: SparkSession, extract: DataFrame, root: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, extract: DataFrame, root: str, checkpoint: str, buckets: int = 64):
         self.spark = spark
         self.extract = extract
-        change_fields = [f for f in CHANGE_SCHEMA.fields]
-        self.log = AppendTable(spark, f"{root}/changes", T.StructType(change_fields))
-        self.alerts = AppendTable(spark, f"{root}/alerts", ALERT_SCHEMA)
+        self.buckets = buckets
+        logged = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+        self.log = AppendTable(spark, f"{root}/changes", logged, ("bucket",))
+        self.alerts = AppendTable(spark, f"{root}/alerts", ALERT_SCHEMA, ("bucket",))
         self.checkpoint = checkpoint
 
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """Alerts whose last record says that they stand."""
+        others = F.struct("customer_id", "changed_at", "source", "stands")
+        last = rows.groupBy("change_id").agg(F.max_by(others, "batch_id").alias("_last"))
+        return last.select("change_id", "_last.*").where("stands").drop("stands")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = newly_seen(batch).persist()
+        bucket = F.pmod(F.xxhash64("customerID"), F.lit(self.buckets)).cast("int")
+        fresh = newly_seen(batch).withColumn("bucket", bucket).persist()
         self.log.write_batch(fresh, batch_id)
+        buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         touched = fresh.select("customerID").distinct()
-        history = self.log.read().join(touched, "customerID", "left_semi")
-        extract = self.extract.join(touched, "customerID", "left_semi")
-        found = churn_transitions(extract, history)
-        # One marker row (null change id) per touched customer, so the
-        # customer's set from this batch replaces earlier ones even when no
-        # alert remains.
-        markers = touched.select(F.col("customerID").alias("customer_id"),
-                                 F.lit(None).cast("long").alias("change_id"),
-                                 F.lit(None).cast("timestamp").alias("changed_at"),
-                                 F.lit(None).cast("string").alias("source"))
-        rows = found.select("customer_id", "change_id", "changed_at", "source").unionByName(markers)
-        self.alerts.write_batch(rows, batch_id)
+        history = self.log.read().where(F.col("bucket").isin(*buckets)).join(touched, "customerID", "left_semi")
+        found = churn_transitions(self.extract.join(touched, "customerID", "left_semi"), history)
+        found = found.select("change_id", "customer_id", "changed_at", "source")
+        written = self.alerts.read_with_batches().where(F.col("bucket").isin(*buckets) & (F.col("batch_id") < batch_id))
+        standing = self._standing(written).join(touched.withColumnRenamed("customerID", "customer_id"), "customer_id", "left_semi")
+        new = found.join(standing, "change_id", "left_anti").withColumn("stands", F.lit(True))
+        withdrawn = standing.join(found, "change_id", "left_anti").withColumn("stands", F.lit(False))
+        differences = new.unionByName(withdrawn).withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int"))
+        # The alerts that are read here must not change while their table is written.
+        self.alerts.write_batch(cut_lineage(differences), batch_id)
         fresh.unpersist()
 
     def start(self, changes: DataFrame, available_now: bool = True) -> StreamingQuery:
@@ -250,10 +258,7 @@ class ChurnAlertJob:
         return _start(first_copies(changes, cols), self.process_batch, self.checkpoint, available_now)
 
     def current(self) -> DataFrame:
-        rows = self.alerts.read_with_batches()
-        latest = rows.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
-        live = rows.join(latest, ["customer_id", "batch_id"], "left_semi")
-        return live.where(F.col("change_id").isNotNull()).select("change_id", "customer_id", "changed_at", "source")
+        return self._standing(self.alerts.read_with_batches()).select("change_id", "customer_id", "changed_at", "source")
 
 
 # --- the final sink contents stated in SQL (DuckDB) --------------------------------------

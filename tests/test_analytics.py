@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starling_testing import assert_same_rows, data_dir, run_duckdb, to_pandas
 from starling import queries
-from starling.plans import analytics
+from starling.plans import analytics, retention
 
 CASES = {
     "churn_rate_by_contract": (queries.churn_rate_by_contract, analytics.CHURN_RATE_BY_CONTRACT_SQL),
@@ -23,6 +23,8 @@ CASES = {
     "monthly_charge_percentiles": (queries.monthly_charge_percentiles,
                                    analytics.MONTHLY_CHARGE_PERCENTILES_SQL),
     "service_adoption_rates": (queries.service_adoption_rates, analytics.SERVICE_ADOPTION_RATES_SQL),
+    "retention_curve_by_contract": (queries.retention_curve_by_contract, retention.RETENTION_CURVE_BY_CONTRACT_SQL),
+    "expected_revenue_next_year": (queries.expected_revenue_next_year, retention.EXPECTED_REVENUE_NEXT_YEAR_SQL),
     "churn_lift_by_service": (queries.churn_lift_by_service, analytics.CHURN_LIFT_BY_SERVICE_SQL),
 }
 
@@ -58,3 +60,15 @@ def test_approx_quantiles_are_within_rank_tolerance(spark):
             lo = sum(1 for x in values if x < v) + 1
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_retention_of_a_few_customers(spark):
+    # Two contracts, one with a single customer; ties of leaving and staying customers.
+    rows = [("a", 1, 1), ("a", 1, 0), ("a", 3, 1), ("a", 3, 1), ("a", 5, 0), ("b", 2, 1), ("b", None, 1)]
+    features = spark.createDataFrame(rows, "contract string, tenure int, churn int").withColumns(
+        {"customer_id": F.lit("c"), "monthly_charges": F.lit(10.0)})
+    curve = {(r["contract"], r["tenure"]): tuple(r)[2:] for r in retention.retention_curve(features).collect()}
+    assert curve == {("a", 1): (5, 1, 0.8), ("a", 3): (3, 2, pytest.approx(0.8 / 3)), ("a", 5): (1, 0, pytest.approx(0.8 / 3)),
+                     ("b", 2): (1, 1, 0.0)}
+    months = {r["expected_months"] for r in retention.expected_revenue(features).collect()}
+    assert months == {pytest.approx(1 + 11 / 3), pytest.approx(12.0)}

@@ -1,8 +1,13 @@
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from starling_testing import assert_same_rows, data_dir, run_duckdb, to_pandas
 from starling import queries
-from starling.plans import changes
+from starling.plans import changes, spelling
+from starling.sinks.customer_history import CustomerHistory
+from starling.sources.tables import read_changes, read_extract
 
 CASES = {
     "dedupe_changes": (queries.dedupe_changes, changes.DEDUPE_CHANGES_SQL),
@@ -12,6 +17,8 @@ CASES = {
     "late_change_report": (queries.late_change_report, changes.LATE_CHANGE_REPORT_SQL),
     "change_counts_topk_customers": (queries.change_counts_topk_customers,
                                      changes.CHANGE_COUNTS_TOPK_CUSTOMERS_SQL),
+    "change_bursts": (queries.change_bursts, changes.CHANGE_BURSTS_SQL),
+    "key_spelling_variants": (queries.key_spelling_variants, spelling.KEY_SPELLING_VARIANTS_SQL),
     "churn_transitions": (queries.churn_transitions, changes.CHURN_TRANSITIONS_SQL),
 }
 
@@ -22,3 +29,21 @@ def test_matches_its_sql(spark, name, scale):
     folder = data_dir(scale)
     fn, sql = CASES[name]
     assert_same_rows(to_pandas(fn(spark, folder)), run_duckdb(folder, sql))
+
+
+def test_history_merged_in_parts_equals_one_run(spark):
+    folder = data_dir("odd")
+    feed = read_changes(spark, folder)
+    history = CustomerHistory(spark, tempfile.mkdtemp(prefix="history-") + "/h", buckets=7)
+    history.start(read_extract(spark, folder))
+    # The halves are mixed in time, so the second brings changes from before those of the first.
+    history.merge(feed.where("change_id % 2 = 0"))
+    history.merge(feed.where("change_id % 2 = 1"))
+    expected = run_duckdb(folder, changes.CUSTOMER_SCD2_HISTORY_SQL)
+    assert_same_rows(to_pandas(history.read()), expected)
+    merges = history._commits().count()
+    history.merge(feed.limit(500))
+    assert history._commits().count() == merges
+    one = feed.where("op = 'U'").orderBy("change_id").limit(1).withColumn("change_id", F.lit(10**12))
+    history.merge(one)
+    assert history._commits().count() == merges + 1

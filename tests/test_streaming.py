@@ -111,6 +111,32 @@ def test_alerts_equal_batch_transitions(spark, feed):
     _same(got.select(*want.columns), want)
 
 
+def test_each_standing_alert_is_written_once(spark, feed):
+    folder, landing = feed
+
+    class StopsOnce(feeds.ChurnAlertJob):
+        stopped = False
+
+        def process_batch(self, batch, batch_id):
+            super().process_batch(batch, batch_id)
+            if batch_id == 3 and not StopsOnce.stopped:
+                StopsOnce.stopped = True
+                raise RuntimeError("stopped after writing batch 3")
+
+    root = tempfile.mkdtemp(prefix="alerts-once-")
+    job = StopsOnce(spark, read_extract(spark, folder), f"{root}/sink", f"{root}/ck")
+    with pytest.raises(Exception):
+        _run(job, spark, landing)
+    current = _run(StopsOnce(spark, read_extract(spark, folder), f"{root}/sink", f"{root}/ck"), spark, landing)
+    _same(current, changes.churn_transitions(read_extract(spark, folder), changes.dedupe_changes(read_changes(spark, folder))))
+    written = {}
+    for r in job.alerts.read_with_batches().sort("batch_id").collect():
+        written.setdefault(r["change_id"], []).append(r["stands"])
+    # Records of one alert take turns: raised, withdrawn, raised again.
+    assert all(states == [i % 2 == 0 for i in range(len(states))] for states in written.values())
+    assert len({r["batch_id"] for r in job.alerts.read_with_batches().select("batch_id").distinct().collect()}) > 3
+
+
 def _write_changes(spark, path, rows):
     from starling.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
     full = [r + (None,) * len(RAW_ATTRIBUTES) for r in rows]
