@@ -70,5 +70,5 @@ def test_retention_of_a_few_customers(spark):
     curve = {(r["contract"], r["tenure"]): tuple(r)[2:] for r in retention.retention_curve(features).collect()}
     assert curve == {("a", 1): (5, 1, 0.8), ("a", 3): (3, 2, pytest.approx(0.8 / 3)), ("a", 5): (1, 0, pytest.approx(0.8 / 3)),
                      ("b", 2): (1, 1, 0.0)}
-    months = {r["expected_months"] for r in retention.expected_revenue(features).collect()}
-    assert months == {pytest.approx(1 + 11 / 3), pytest.approx(12.0)}
+    months = sorted(r["expected_months"] for r in retention.expected_revenue(features).collect())
+    assert months == pytest.approx([1 + 11 / 3, 12.0])
