@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.batches import by_size
-from starling.operators.lineage import cut_lineage
+from starling.operators.lineage import cut_lineage, release
 
 # Of the parent and of the restaurants with a context.
 DISCOUNT = (0.5, 0.8)
@@ -42,11 +42,21 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    return pickle.dumps([(a.dtype.str, a.nbytes, pa.compress(a.tobytes(), "zstd", asbytes=True)) for a in arrays])
+    """Compressed arrays. Numbers made ``small`` go by the place of their bytes: first
+    all lowest bytes, last all highest, which have little to say."""
+    parts = []
+    for a in arrays:
+        data = a.view(np.uint8).reshape(-1, a.itemsize).T if a.dtype.kind == "u" else a
+        parts.append((a.dtype.str, a.nbytes, pa.compress(data.tobytes(), "zstd", asbytes=True)))
+    return pickle.dumps(parts)
 
 
 def unpack(blob: bytes) -> list[np.ndarray]:
-    return [np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind) for kind, size, data in pickle.loads(blob)]
+    arrays = []
+    for kind, size, data in pickle.loads(blob):
+        a, width = np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), np.uint8), np.dtype(kind).itemsize
+        arrays.append((a.reshape(width, -1).T.copy().reshape(-1) if np.dtype(kind).kind == "u" else a).view(kind))
+    return arrays
 
 
 def small(numbers: np.ndarray) -> np.ndarray:
@@ -182,8 +192,8 @@ def _dealer(chunks: DataFrame) -> Dealer:
 
 
 def _free_disk(spark: SparkSession) -> None:
-    """Spark deletes the shuffle and checkpoint files of earlier steps only once
-    the driver has collected its garbage, which can be long after."""
+    """Spark deletes the shuffle files of earlier steps only once the driver has
+    collected its garbage, which can be long after."""
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
@@ -349,15 +359,18 @@ def _sample(gathered: DataFrame, dealer: Dealer, sweeps: int, burn_in: int, seed
             return _rows([("seats", home, home, pack(first, second, count, small(tables), small(summed), dish, alone, hot, keys))])
 
         masses = known.unionAll(seats.mapInArrow(send, BLOBS)).groupBy("home").applyInArrow(weigh, BLOBS)
-        seats = cut_lineage(seats.groupBy("home").cogroup(masses.groupBy("home")).applyInArrow(seat, BLOBS))
-        del masses
+        before, seats = seats, cut_lineage(seats.groupBy("home").cogroup(masses.groupBy("home")).applyInArrow(seat, BLOBS))
+        release(before)
+        del masses, before
         _free_disk(seats.sparkSession)
+    release(known)
     return seats
 
 
 def _answer(chunks: DataFrame, gathered: DataFrame, seats: DataFrame, groups: int, kept: int) -> DataFrame:
     """For each slice (home), the customers less discounts of its pairs, kind
-    ``pairs``, and the counts of its words, kind ``words``; and kind ``total``."""
+    ``pairs``, and the counts of its words, kind ``words``; and kind ``total``.
+    ``gathered`` and ``seats`` are released."""
 
     def share(table: pa.Table, one: pa.Table) -> pa.Table:
         home = table["home"][0].as_py()
@@ -406,6 +419,8 @@ def _answer(chunks: DataFrame, gathered: DataFrame, seats: DataFrame, groups: in
 
     shares = cut_lineage(gathered.where("kind IN ('slice', 'words')").groupBy("home").cogroup(seats.groupBy("home"))
                          .applyInArrow(share, BLOBS))
+    release(gathered)
+    release(seats)
     _free_disk(chunks.sparkSession)
     asked = chunks.select("chunk", "words").mapInArrow(ask, BLOBS)
     counts = shares.where("kind = 'count'").unionAll(asked).groupBy("home").applyInArrow(count, BLOBS)
