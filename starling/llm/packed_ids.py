@@ -92,7 +92,7 @@ def pack_token_ids(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder
     """
     if max_tokens > 1 << 16:
         raise ValueError("positions must fit 16 bits")
-    total = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
     groups = max(1, round(total / BYTES_PER_GROUP))
     schema = SEQUENCE.format(key=docs.schema["doc_id"].dataType.simpleString())
     names = [column.split()[0] for column in schema.split(", ")]

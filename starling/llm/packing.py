@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.tokens import token_pieces
+from starling.llm.tokens import REMEMBERED_WORDS, TEXT_BYTES, token_pieces
 from starling.operators.lineage import cut_lineage
 
 # Pieces packed together in one task.
@@ -64,19 +64,23 @@ def best_fit(lengths: np.ndarray, max_tokens: int, max_documents: int, max_atten
 
 def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder: str | None = None,
                    max_tokens: int = 4096, max_documents: int = 4096, max_attention: float = 4096.0**2,
-                   end_id: int = 1, choose: str = "residual") -> DataFrame:
+                   end_id: int = 1, choose: str = "residual", remembered_words: int = REMEMBERED_WORDS,
+                   text_bytes: int = TEXT_BYTES, with_ids: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most ``max_tokens`` ids.
 
     Returns per piece: doc_id, piece (from 0), start (the document's ids before
     it), length, ids_crc32, sequence_id and offset (ids before it in its
-    sequence). Only documents longer than a sequence are cut. Pieces are dealt
+    sequence). ``with_ids`` gives the ids themselves, little-endian unsigned 16-bit
+    numbers, in place of their checksum. Only documents longer than a sequence are cut. Pieces are dealt
     at random to groups of PIECES_PER_GROUP that are packed on their own, so the
     waste is at most about one sequence a group. Repeated doc_ids are separate
     documents. An empty table gives an empty result.
     """
-    ids = token_pieces(docs, max_tokens, end_id, tokenizer, folder)
-    pieces = cut_lineage(ids.select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
-                                    F.crc32("ids").alias("ids_crc32"), F.rand(0).alias("r")))
+    width = 2 if with_ids else 4
+    ids = token_pieces(docs, max_tokens, end_id, tokenizer, folder, width, remembered_words, text_bytes)
+    content = F.col("ids") if with_ids else F.crc32("ids").alias("ids_crc32")
+    pieces = cut_lineage(ids.select("doc_id", "piece", "start", (F.octet_length("ids") / width).cast("long").alias("length"),
+                                    content, F.rand(0).alias("r")))
     groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
 
     def pack(rows: pa.Table) -> pa.Table:

@@ -15,8 +15,10 @@ from tokenizers import Tokenizer
 
 from starling.llm.batches import by_size
 
-# Distinct words whose ids a Python worker keeps, about 200 bytes each.
-REMEMBERED_WORDS = 250_000
+# Distinct words whose ids a Python worker keeps, about 200 bytes each, and bytes
+# of text that it splits at once. Less of either takes less memory and more time.
+REMEMBERED_WORDS = 1_000_000
+TEXT_BYTES = 8 << 20
 # Punctuation that the tokenizer splits from a letter or digit before it.
 TRAILING = b".,!?*%$&#;:"
 
@@ -37,18 +39,19 @@ class WordIds:
     once and looked up afterwards.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, remembered_words: int = REMEMBERED_WORDS):
         # Spark runs a task per core; threads of the tokenizer's own would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self._words: dict[bytes, bytes] = {b"": b""}
+        self._most = remembered_words
 
     def encode_batch(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text (null: no ids)."""
         split = [text.lower().split() if text else [] for text in texts]
         words = set().union(*split)
         new = words.difference(self._words)
-        if len(self._words) + len(new) > REMEMBERED_WORDS:
+        if len(self._words) + len(new) > self._most:
             self._words = {b"": b""} | {word: self._words[word] for word in words.difference(new)}
         self._learn(new)
         return [b"".join(map(self._words.__getitem__, text)) for text in split]
@@ -66,13 +69,13 @@ class WordIds:
 
 
 @lru_cache(maxsize=2)
-def word_ids(definition: bytes) -> WordIds:
+def word_ids(definition: bytes, remembered_words: int) -> WordIds:
     """One encoder per Python worker, kept for its next tasks."""
-    return WordIds(definition)
+    return WordIds(definition, remembered_words)
 
 
 def token_pieces(docs: DataFrame, max_tokens: int, end_id: int, tokenizer: str, folder: str | None = None,
-                 id_bytes: int = 4) -> DataFrame:
+                 id_bytes: int = 4, remembered_words: int = REMEMBERED_WORDS, text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Each document's ids followed by ``end_id``, cut every ``max_tokens`` ids.
 
     Returns doc_id, piece (from 0), start (the document's ids before it) and ids
@@ -84,9 +87,9 @@ def token_pieces(docs: DataFrame, max_tokens: int, end_id: int, tokenizer: str,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch, 1, 1 << 20):
+            for part in by_size(batch, 1, text_bytes):
                 rows, piece, start, ids = [], [], [], []
-                for row, encoded in enumerate(word_ids(definition).encode_batch(part.column(1).to_pylist())):
+                for row, encoded in enumerate(word_ids(definition, remembered_words).encode_batch(part.column(1).to_pylist())):
                     whole = np.append(np.frombuffer(encoded, "<u4"), np.uint32(end_id))
                     if int(whole.max()) >> 8 * id_bytes:
                         raise ValueError(f"an id does not fit {id_bytes} bytes")
