@@ -72,7 +72,8 @@ def page_records(page: str, copy: int, url: str, payload: bytes, refers_to: str
     segments of at most ``segment_bytes`` if it is longer."""
     # The fragment tells apart rows that share a page id.
     name = f"urn:x-page:{page}#{copy}"
-    shared = {"WARC-Target-URI": url, "WARC-Date": date}
+    # A line break would end the header field.
+    shared = {"WARC-Target-URI": re.sub("[\r\n]", lambda c: f"%{ord(c[0]):02X}", url), "WARC-Date": date}
     digest = {"WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
     if refers_to is not None:
         yield _record({"WARC-Type": "revisit", "WARC-Record-ID": f"<{name}>", **shared, **digest,
@@ -103,12 +104,14 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 16_384) ->
     """
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    known = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
-    shared = (known.groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("digest", "original"))
+    known = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"),
+                         F.monotonically_increasing_id().alias("copy"))
+    record = F.concat_ws("#", F.max("page_id"), F.max_by("copy", "page_id")).alias("record")
+    shared = (known.groupBy("digest").agg(F.max("page_id").alias("original"), record, F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("digest", "original", "record"))
     rows = known.join(shared, "digest", "left").select(
-        F.col("page_id").cast("string"), F.monotonically_increasing_id().alias("copy"), F.coalesce("url", F.lit("")), "html",
-        F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")).cast("string"))
+        F.col("page_id").cast("string"), "copy", F.coalesce("url", F.lit("")), "html",
+        F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("record")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([_record(
@@ -158,7 +161,7 @@ def parse_record(fields: dict[str, str], block: bytes) -> tuple | None:
                 int(fields["warc-segment-number"]), int(total) if total else None, block)
     if kind == "revisit":
         size = re.search(rb"(?im)^content-length:\s*(\d+)", block)
-        return (name, page, kind, fields["warc-refers-to"].strip("<>").removeprefix("urn:x-page:"),
+        return (name, page, kind, fields["warc-refers-to"].strip("<>").removeprefix("urn:x-page:").rpartition("#")[0],
                 int(size[1]) if size else None, fields["warc-payload-digest"].removeprefix("sha1:"), None, None, None)
     payload = http_payload(block)
     return name, page, kind, None, len(payload), payload_digest(payload), None, None, None

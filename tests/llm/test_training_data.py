@@ -2,9 +2,11 @@
 All texts, credentials and pages here are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import tempfile
 from itertools import combinations
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -45,6 +47,29 @@ def test_slots_have_no_gaps(spark, monkeypatch):
     assert sharding.assign_shards(docs.limit(0), "doc_id", "text", 4).count() == 0
 
 
+def test_archive_addresses_with_line_breaks_and_references(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/\r\n\r\nx: y", "same"), (2, "http://b.example", "same")],
+                                  "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="archives-") + "/a"
+    warc.write_archives(pages, folder)
+    got = {r["page_id"]: r for r in warc.read_archives(spark, folder).collect()}
+    assert {i: r["refers_to"] for i, r in got.items()} == {1: 2, 2: None}
+    text = "".join(gzip.decompress(file.read_bytes()).decode() for file in Path(folder).glob("*.gz"))
+    referred = [line.split(": ")[1].strip() for line in text.splitlines() if line.startswith("WARC-Refers-To:")]
+    assert len(referred) == 1 and f"WARC-Record-ID: {referred[0]}" in text
+
+
+def test_packed_ids_rebuild_every_document(spark):
+    docs = _docs(spark, ODD)
+    rows = packing.pack_documents(docs, max_tokens=64, max_documents=3, max_attention=64.0**2, with_ids=True).toPandas()
+    encoder = WordIds(read_tokenizer_file("word_bpe_49k.json"))
+    for doc, text in enumerate(ODD):
+        ids = b"".join(rows[rows["doc_id"] == doc].sort_values("piece")["ids"].map(bytes))
+        expected = np.frombuffer(encoder.encode_batch([text.encode() if text else None])[0], "<u4")
+        assert np.frombuffer(ids, "<u2").tolist() == [*expected, 1]
+    assert rows.groupby("sequence_id").size().max() <= 3 and rows.groupby("sequence_id")["length"].sum().max() <= 64
+
+
 def test_archives_round_trip(spark):
     payloads = ["<p>x</p>" * 4000, "<p>x</p>" * 4000, None, "", "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nb" * 900, "ß"]
     pages = spark.createDataFrame([(i, None if i == 3 else "http://a.example", p) for i, p in enumerate(payloads)],
