@@ -31,7 +31,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    """Token ids to train on, few documents to a sequence. Texts are split in small
+    slices, because the workers of all stages share the executors' memory."""
+    return packing.pack_documents(docs, max_documents=32, remembered_words=250_000, text_bytes=1 << 20, with_ids=True)
 
 
 STAGES = [
