@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.jobs import churn_jobs
-from starling.plans import analytics, changes, cleaning, model, retention, snapshots, spelling, star, validation
+from starling.plans import analytics, changes, cleaning, model, retention, segments, snapshots, spelling, star, validation
 from starling.schema import CHANGE_COLUMNS, FEATURE_SCHEMA
 from starling.sinks.customer_history import CustomerHistory
 from starling.sinks.warehouse import Warehouse
@@ -230,6 +230,11 @@ def expected_revenue_next_year(spark: SparkSession, folder: str) -> DataFrame:
     return retention.expected_revenue(_features(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Five segments of customers with similar tenure and spending."""
+    return segments.customer_segments(_features(spark, folder))
+
+
 def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and categories that differ only in case or white space."""
     return spelling.spelling_variants(read_extract(spark, folder), _deduped(spark, folder, *spelling.COLUMNS))

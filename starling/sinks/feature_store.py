@@ -74,6 +74,11 @@ class FeatureStore:
         """The rows of one date; only that date's files are opened."""
         return self._read_versions({k: v for k, v in self.current_versions().items() if k == _as_date(d)})
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the last stored date, which the commit log names."""
+        versions = self.current_versions()
+        return self._read_versions({d: versions[d] for d in sorted(versions)[-1:]})
+
     def append(self, rows: DataFrame) -> None:
         """Add dates that the store does not hold yet, e.g. when adopting
         snapshots that earlier runs stored elsewhere."""
