@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from starling.llm.batches import by_size
 
 Q = 8
-# Passages shorter than this say too little to tell a leak from a coincidence.
-MIN_PASSAGE_BYTES = 40
+# Shorter passages have too few q-grams to allow for edits; they are found verbatim.
+MIN_EDITED_BYTES = 40
 # Benchmark text handled in one pass over the documents.
 BLOCK_BYTES = 4_000_000
 FILTER_BITS = 18
@@ -33,15 +34,25 @@ COST = 1 << 32
 
 
 class Passages:
-    """The disjoint q-grams of a set of passages, searchable by value."""
+    """The disjoint q-grams of a set of passages, searchable by value, and the
+    short passages, searchable as they are."""
 
     def __init__(self, texts: list[bytes], edit_rate: float):
         self.texts = [np.frombuffer(t.strip().translate(PLAIN), np.uint8) for t in texts]
         self.length = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = (self.length * edit_rate).astype(np.int64)
+        self.edits = np.where(self.length < MIN_EDITED_BYTES, 0, self.length * edit_rate).astype(np.int64)
         self.needed = np.maximum(1, self.length // Q - self.edits)
         self.band = int(self.edits.max(initial=0)) + 1
-        grams = [np.frombuffer(t.tobytes(), "<u8", len(t) // Q) for t in self.texts]
+        grams = [np.frombuffer(t.tobytes(), "<u8", len(t) // Q) if len(t) >= MIN_EDITED_BYTES else np.zeros(0, "<u8")
+                 for t in self.texts]
+        self.short: dict[str, list[int]] = {}
+        for item, t in enumerate(self.texts):
+            if 0 < len(t) < MIN_EDITED_BYTES:
+                self.short.setdefault(t.tobytes().decode("latin-1"), []).append(item)
+        self.verbatim = ahocorasick.Automaton()
+        for word in self.short:
+            self.verbatim.add_word(word, word)
+        self.verbatim.make_automaton()
         gram = np.concatenate(grams) if grams else np.zeros(0, "<u8")
         order = np.argsort(gram, kind="stable")
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
@@ -119,6 +130,19 @@ class Passages:
         value = final[np.arange(len(item)), best]
         return value // COST, value % COST, ends[np.arange(len(item)), best]
 
+    def find_short(self, text: bytes) -> list[tuple[int, int, int, int]]:
+        """(passage, start, end, 0) of the short passages that stand in the text as
+        whole words; of occurrences that overlap, the first."""
+        found, done = [], dict.fromkeys(self.short, 0)
+        for last, word in self.verbatim.iter(text.decode("latin-1")) if self.short else ():
+            start, end = last + 1 - len(word), last + 1
+            before = text[max(0, start - 4):start].decode("utf-8", "ignore")[-1:]
+            after = text[end:end + 4].decode("utf-8", "ignore")[:1]
+            if start >= done[word] and not before.isalnum() and not after.isalnum():
+                done[word] = end
+                found += [(item, start, end, 0) for item in self.short[word]]
+        return found
+
     def find(self, text: bytes) -> list[tuple[int, int, int, int]]:
         """(passage, start, end, edits) of every occurrence within its budget;
         of overlapping ones of a passage, that with the fewest edits."""
@@ -133,7 +157,7 @@ class Passages:
         for one in sorted(found, key=lambda x: (x[0], x[3], x[1])):
             if not any(one[0] == k[0] and one[1] < k[2] and k[1] < one[2] for k in kept):
                 kept.append(one)
-        return kept
+        return kept + self.find_short(plain)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) -> DataFrame:
@@ -142,9 +166,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) ->
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A passage is
     found where the text equals all of it up to ``edit_rate`` edits per byte;
     letter case A-Z and the kind of white space don't matter. start and end are
-    code points, the end exclusive. Null and empty texts hold no passage; null
-    passages and those under MIN_PASSAGE_BYTES are not searched for. Equal
-    passages under several item_ids are all reported.
+    code points, the end exclusive. Passages under MIN_EDITED_BYTES are found only
+    without edits and as whole words. Null and empty texts hold no passage; null and
+    blank passages are not searched for. Equal passages under several item_ids are
+    all reported.
 
     The documents are read once per BLOCK_BYTES of benchmark text and never
     shuffled.
@@ -159,9 +184,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) ->
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) -> DataFrame:
-    """The documents, with all their columns, in which find_leaks finds nothing."""
-    for items in _blocks(benchmark):
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, min_words: int = 4) -> DataFrame:
+    """The documents, with all their columns, in which find_leaks finds nothing.
+
+    Passages under MIN_EDITED_BYTES count if they have ``min_words`` words: an
+    answer such as "yes" or "in 1914" stands in many texts that leak nothing."""
+    telling = (F.octet_length(F.trim("text")) >= MIN_EDITED_BYTES) | (F.size(F.split(F.trim("text"), r"\s+")) >= min_words)
+    for items in _blocks(benchmark.where(telling)):
         texts = items["text"].to_pylist()
 
         @F.pandas_udf("boolean")
@@ -177,7 +206,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1)
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The passages to search for, in tables of about BLOCK_BYTES of text."""
     passages = benchmark.select("item_id", F.trim(F.col("text").cast("string")).cast("binary").alias("text")).where(
-        F.octet_length("text") >= MIN_PASSAGE_BYTES)
+        F.octet_length("text") > 0)
     total = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
     for block in range(blocks):

@@ -31,6 +31,8 @@ KNOWN_IDENTIFIER = re.compile(
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_+/=-]+)")
 KINDS = ("assign", "access", "hex", "random")
 MAX_CHARS_PER_TOKEN = 2.2
+# Long words without digits have 2 or more, random letters mostly less than this.
+MAX_LETTERS_PER_TOKEN = 1.8
 REPORT = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
@@ -49,13 +51,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of letter-and-digit strings with few characters per
-    token that are neither digests nor identifiers."""
+    """(start, kind, end) of strings with few characters per token that are neither
+    digests nor identifiers. Strings of letters alone need even fewer. Those under 20
+    characters aren't judged: a few tokens more or less would decide."""
     found = []
     for m in CANDIDATE.finditer(text):
         word = m.group()
-        if (any(c.isdigit() for c in word) and any(c.isalpha() for c in word) and not KNOWN_IDENTIFIER.fullmatch(word)
-                and len(word) <= max_chars_per_token * len(encoding.encode_ordinary(word))):
+        if word.isalpha():
+            most = min(max_chars_per_token, MAX_LETTERS_PER_TOKEN)
+        elif any(c.isdigit() for c in word) and any(c.isalpha() for c in word) and not KNOWN_IDENTIFIER.fullmatch(word):
+            most = max_chars_per_token
+        else:
+            continue
+        if len(word) <= most * len(encoding.encode_ordinary(word)):
             found.append((m.start(), 3, m.end()))
     return found
 

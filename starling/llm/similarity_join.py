@@ -125,18 +125,18 @@ def tree_links(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
 
 
 def _ordered_sets(docs: DataFrame, width: int, percent: int, parts: int) -> tuple[DataFrame, DataFrame]:
-    """The documents (doc_id, n_shingles, set_id), and those distinct sets that
-    can be similar to another: set_id, size, tokens and prefix."""
+    """The documents (doc_id, text_hash, n_shingles, set_id), and those distinct sets
+    that can be similar to another: set_id, size, tokens and prefix."""
     key = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_size(batch, 1):
                 sets = ngram_sets(part.column(1).to_pylist(), width)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets))],
-                    names=["doc_id", "n_shingles", "set_id"])
+                    [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets))],
+                    names=["doc_id", "text_hash", "n_shingles", "set_id"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """N-grams by parts of their range, each set once a batch."""
@@ -206,7 +206,7 @@ def _ordered_sets(docs: DataFrame, width: int, percent: int, parts: int) -> tupl
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["set_id", "size", "tokens", "prefix"])
 
     blobs = "part int, set_id binary, size binary, run binary, gram binary"
-    described = cut_lineage(texts.mapInArrow(describe, f"doc_id {key}, n_shingles long, set_id long"))
+    described = cut_lineage(texts.mapInArrow(describe, f"doc_id {key}, text_hash long, n_shingles long, set_id long"))
     sets = (texts.select("text").mapInArrow(deal, blobs).groupBy("part").applyInArrow(rank, blobs)
             .groupBy("part").applyInArrow(choose, "set_id long, size long, tokens binary, prefix array<long>"))
     return described, cut_lineage(sets)
@@ -291,6 +291,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return links.unionAll(cut_lineage(rest.mapInArrow(_linker(percent), "a long, b long")))
 
 
+def _placed(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles and the root of the near-duplicate group of every row."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    described, sets = _ordered_sets(docs, width, percent, max(1, round(size / BYTES_PER_PART)))
+    roots = components(_links(sets, percent))
+    return (described.join(roots, F.col("set_id") == F.col("node"), "left")
+            .withColumn("root", F.coalesce("root", "set_id")).drop("node"))
+
+
 def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles and component_id.
 
@@ -300,21 +309,33 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     without words have no n-grams and are alone. Rows with the same doc_id are
     judged by their own texts.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    described, sets = _ordered_sets(docs, width, percent, max(1, round(size / BYTES_PER_PART)))
-    roots = components(_links(sets, percent))
-    placed = (described.join(roots, F.col("set_id") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("root", "set_id")).drop("node"))
+    placed = _placed(docs, width, percent)
     named = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     return (placed.join(named, "root", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, that have the smallest doc_id of
-    their near-duplicate group. Rows with a null doc_id stay."""
-    dropped = duplicate_groups(docs, width, percent).where("doc_id != component_id").select("doc_id").distinct()
-    dropped = cut_lineage(dropped)
-    # Few ids go to every executor, so that the texts need not be shuffled.
-    few = dropped.count() <= MOST_BROADCAST_IDS
-    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti")
+    """One document, with all its columns, of each near-duplicate group: that with
+    the smallest doc_id, a null one last. Documents without words all stay.
+
+    Rows are told apart by doc_id and text, so a doc_id that occurs twice costs no
+    text of its own. Of rows equal in both, one stays."""
+    placed = _placed(docs, width, percent).where("n_shingles > 0")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    rows = placed.groupBy("root", row.alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    first = rows.groupBy("root").agg(F.min("row").alias("first"))
+    # What goes, and what stays but stands there several times.
+    marked = cut_lineage(rows.join(first, "root").withColumn("goes", F.col("row") != F.col("first"))
+                         .where("goes or copies > 1").select("row.doc_id", "row.text_hash", "goes"))
+
+    def matching(chosen: DataFrame, how: str) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs["text"]) == chosen["text_hash"])
+        # Few rows go to every executor, so that the texts need not be shuffled.
+        return docs.join(F.broadcast(chosen) if chosen.count() <= MOST_BROADCAST_IDS else chosen, same, how)
+
+    repeated = marked.where("not goes")
+    if repeated.isEmpty():
+        return matching(marked, "left_anti")
+    once = matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matching(marked, "left_anti").unionAll(once)

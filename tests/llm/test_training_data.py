@@ -206,6 +206,37 @@ def test_duplicate_groups_by_brute_force(spark, monkeypatch):
     assert rows["component_id"].tolist() == root
 
 
+def test_one_row_of_each_group_stays(spark):
+    base = " ".join(PROSE)
+    rows = [(1, base), (2, base + " x"), (2, "a text of its own under a repeated id"), (None, base), (3, "twice " + base[60:]),
+            (3, "twice " + base[60:]), (None, "no id but a text found nowhere else"), (4, None), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(i, t, 0, False) for i, t in rows], "doc_id long, text string, text_hash int, goes boolean")
+    kept = similarity_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    expected = [rows[i] for i in (0, 2, 4, 6, 7, 8, 9)]
+    assert sorted(map(str, expected)) == sorted(str((r["doc_id"], r["text"])) for r in kept.collect())
+    unique = docs.where("doc_id < 3")
+    assert similarity_join.one_of_each_group(unique).count() == 2
+    assert similarity_join.one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_are_found_verbatim(spark):
+    texts = ["Who wrote\tEmma? É", "somewho wrote emma?", "yes, YES and yesterday", "who wrote emmas?", None, "été yesé"]
+    benchmark = spark.createDataFrame([(1, "who wrote Emma?"), (2, "yes"), (3, " "), (4, "yes"), (5, "name the four largest")],
+                                      "item_id long, text string")
+    docs = _docs(spark, texts + ["Name the four largest."])
+    found = decontamination.find_leaks(docs, benchmark).select("doc_id", "item_id", "start", "end", "edits").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0, 15, 0), (2, 2, 0, 3, 0), (2, 2, 5, 8, 0), (2, 4, 0, 3, 0), (2, 4, 5, 8, 0), (6, 5, 0, 21, 0)]
+    # Items of few words say too little for a document to go.
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, benchmark).collect()] == [0, 1, 2, 3, 4, 5]
+
+
+def test_random_letters_are_found_and_long_words_left(spark):
+    texts = ["key qTzXvLpTwKvGeRkWmHbYcJNdH.", "Donaudampfschifffahrtsgesellschaft", "pneumonoultramicroscopicsilicovolcanoconiosis", "=" * 40]
+    rows = _docs(spark, texts).select(secrets.secret_report(F.col("text"))["spans"]).collect()
+    assert [r[0] for r in rows] == ["random:4:29", "", "", ""]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
