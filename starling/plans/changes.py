@@ -121,10 +121,10 @@ def _events(raw: DataFrame, deduped: DataFrame, base_time: _dt.datetime | None,
 
 
 def record_digest() -> Column:
-    """SHA-256 of the 20 attributes that tells null from text: records with equal
-    digests are equal."""
+    """SHA-256, as bytes, of the 20 attributes that tells null from text: records with
+    equal digests are equal."""
     parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_ATTRIBUTES]
-    return F.sha2(F.concat(*parts), 256)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def customer_events(raw: DataFrame, deduped: DataFrame, extract_time: _dt.datetime | None = None) -> DataFrame:
@@ -170,14 +170,16 @@ def churn_transitions(raw: DataFrame, deduped: DataFrame) -> DataFrame:
                                        F.col("ts").alias("changed_at"), "source")
 
 
-def change_bursts(deduped: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def change_bursts(changes: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Runs of two or more changes of a customer, each at most ``gap`` after the one
     before: their first and last time, changes, sources, and changes that repeat the
-    operation and record of the change before.
+    operation and record of the change before. Repeated deliveries count once.
 
+    Digests stand for the records from the start, so that no record is shuffled.
     Changes of a run are summed up where they lie before a customer's runs meet."""
-    slim = deduped.select("customerID", "changed_at", "change_id", "source", F.sha2(
-        F.concat(F.coalesce("op", F.lit("")), F.lit(" "), record_digest()), 256).alias("digest"))
+    digest = F.unhex(F.sha2(F.concat(F.encode(F.coalesce("op", F.lit("")), "UTF-8"), F.encode(F.lit(" "), "UTF-8"), record_digest()), 256))
+    columns = ("customerID", "changed_at", "source", "digest")
+    slim = dedupe_changes(changes.withColumn("digest", digest), columns)
     compared = neighbor_within_key(slim, "customerID", ["changed_at", "change_id"], ["changed_at", "digest"], "prev")
     near = F.col("changed_at") <= F.col("prev.changed_at") + F.expr(f"INTERVAL {gap}")
     idle = near & (F.col("digest") == F.col("prev.digest"))

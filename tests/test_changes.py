@@ -47,3 +47,9 @@ def test_history_merged_in_parts_equals_one_run(spark):
     one = feed.where("op = 'U'").orderBy("change_id").limit(1).withColumn("change_id", F.lit(10**12))
     history.merge(one)
     assert history._commits().count() == merges + 1
+
+
+def test_bursts_shuffle_digests_instead_of_records(spark):
+    plan = changes.change_bursts(read_changes(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "min_by" in line]
+    assert shuffled and not any("PaymentMethod" in line for line in shuffled)
