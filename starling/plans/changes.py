@@ -9,7 +9,8 @@ ordered by ``changed_at``, ties by ``change_id``.
 The feed is skewed (one test line can hold a large share of all rows), so
 per-customer work is either a partially aggregated ``groupBy`` (latest
 change, counts) or goes through ``neighbor_within_key``, which splits hot
-customers across tasks; nothing orders one customer's changes in one task.
+customers across tasks; only customers with a bounded number of changes are put
+in order by one task.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ DEFAULT_EXTRACT_TIME = _dt.datetime(2026, 12, 31, 0, 0, 0, tzinfo=_dt.timezone.u
 # Sorts an extract row before any change made at the same instant.
 BASE_SEQ = -(2 ** 63 - 1)
 LATE_AFTER_SECONDS = 3600
+# A customer with more events than this isn't put in order by one task.
+BUSY_CUSTOMER = 100_000
 
 
 def dedupe_changes(changes: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
@@ -133,13 +136,39 @@ def customer_events(raw: DataFrame, deduped: DataFrame, extract_time: _dt.dateti
     return _events(raw, deduped, extract_time).drop("source")
 
 
-def history_of(events: DataFrame) -> DataFrame:
+def busy_customers(events: DataFrame, limit: int) -> list[str]:
+    """Customers with more than ``limit`` events, such as test lines: too many to order
+    in one task. There is at most one for every ``limit`` events."""
+    counts = events.groupBy("customerID").agg(F.count(F.lit(1)).alias("n"))
+    return [r["customerID"] for r in counts.where(F.col("n") > limit).where("customerID is not null").collect()]
+
+
+def history_of(events: DataFrame, *near: str) -> DataFrame:
     """Type-2 versions of each customer's raw record with validity intervals.
 
     A version opens at the extract row, at an insert or update that differs from the
     open version, or at one when no version is open; it closes at the next opening or
-    delete. Events are ordered with a digest in place of their record, which joins
-    only the versions."""
+    delete. Each customer's events are ordered in one task, with their records; for
+    customers with very many, see ``history_of_busy``. ``near`` names columns that
+    follow from customerID and stay in the result: rows that are dealt out by them
+    aren't moved again."""
+    here = Window.partitionBy(*near, "customerID").orderBy("ts", "seq")
+    known = F.col("customerID").isNotNull()
+    record = F.struct(*RAW_ATTRIBUTES)
+    compared = events.select("*", F.when(known, F.lag("op").over(here)).alias("before"),
+                             F.lag(record).over(here).eqNullSafe(record).alias("same"))
+    no_open = F.col("before").isNull() | (F.col("before") == "D")
+    bounds = compared.where(F.when(F.col("op") == "D", ~no_open).otherwise(no_open | ~F.col("same")))
+    following = F.when(known, F.lead(F.struct("ts")).over(here))
+    return bounds.withColumn("nxt", following).where(F.col("op") != "D").select(
+        F.col("customerID").alias("customer_id"), F.col("ts").alias("valid_from"),
+        F.col("nxt.ts").alias("valid_to"), F.col("nxt").isNull().alias("is_current"), *RAW_ATTRIBUTES, *near)
+
+
+def history_of_busy(events: DataFrame) -> DataFrame:
+    """``history_of`` for customers with any number of events, whose order is made out
+    in many tasks. Events are ordered with a digest in place of their record, which
+    joins only the versions."""
     slim = events.select("customerID", "ts", "seq", "op", record_digest().alias("digest"))
     with_prev = neighbor_within_key(slim, "customerID", ["ts", "seq"], ["op", "digest"], "prev")
     no_open = F.col("prev").isNull() | (F.col("prev.op") == "D")
@@ -156,7 +185,7 @@ def history_of(events: DataFrame) -> DataFrame:
 def customer_scd2_history(raw: DataFrame, deduped: DataFrame,
                           extract_time: _dt.datetime | None = None) -> DataFrame:
     """The type-2 history of an extract and all changes since, from scratch."""
-    return history_of(customer_events(raw, deduped, extract_time))
+    return history_of_busy(customer_events(raw, deduped, extract_time))
 
 
 def churn_transitions(raw: DataFrame, deduped: DataFrame) -> DataFrame:

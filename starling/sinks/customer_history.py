@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starling.operators.lineage import cut_lineage
-from starling.plans.changes import customer_events, dedupe_changes, history_of
+from starling.plans.changes import BUSY_CUSTOMER, busy_customers, customer_events, history_of, history_of_busy
 from starling.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
 from starling.sinks.warehouse import path_exists
 
@@ -34,12 +33,14 @@ COMMIT_SCHEMA = "merge_id string, bucket int"
 
 class CustomerHistory:
     """``buckets`` must stay the same for a table. More buckets mean less rewriting per
-    merge and more, smaller files."""
+    merge and more, smaller files. Customers with more than ``busy`` events have theirs
+    put in order by many tasks."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, busy: int = BUSY_CUSTOMER):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
+        self.busy = busy
 
     def _commits(self) -> DataFrame:
         log = f"{self.path}/_commits"
@@ -61,33 +62,49 @@ class CustomerHistory:
         """Begin the history with each extract customer's first row, valid from
         ``extract_time``."""
         none = self.spark.createDataFrame([], CHANGE_SCHEMA)
-        self._merge(customer_events(extract, none, extract_time))
+        self._merge(customer_events(extract, none, extract_time).withColumn("received_at", F.col("ts")))
 
     def merge(self, changes: DataFrame) -> None:
         """Take in changes, in whatever order they arrive. Repeated deliveries and
         changes that are in the history already are passed over."""
-        events = dedupe_changes(changes).where(F.col("op").isin("I", "U", "D")).select(
-            "customerID", F.col("changed_at").alias("ts"), F.col("change_id").alias("seq"), "op", *RAW_ATTRIBUTES)
-        self._merge(events)
-
-    def _merge(self, events: DataFrame) -> None:
+        self._merge(changes.select("customerID", F.col("changed_at").alias("ts"), F.col("change_id").alias("seq"), "op",
+                                   *RAW_ATTRIBUTES, "received_at"))
+
+    def _new_events(self, deliveries: DataFrame, earlier: list[tuple[str, int]]) -> DataFrame:
+        """The first copy of each event that isn't among the ``earlier`` ones, dealt out
+        by bucket. One shuffle brings copies and known events together."""
+        known = self._read("events", EVENT_SCHEMA, earlier).select("customerID", "seq", F.lit(True).alias("known"))
+        offered = deliveries.withColumn("known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+        dealt = (offered.withColumns({"bucket": self._bucket("customerID"), "share": F.pmod("seq", F.lit(16))})
+                 .repartition("bucket", "share"))
+        first = F.min_by(F.struct("ts", "op", *RAW_ATTRIBUTES), "received_at").alias("_first")
+        return (dealt.groupBy("bucket", "share", "customerID", "seq").agg(first, F.bool_or("known").alias("known"))
+                .where("not known").select("customerID", "_first.ts", "seq", "_first.op", *[f"_first.{c}" for c in RAW_ATTRIBUTES], "bucket")
+                .where(F.col("op").isin("B", "I", "U", "D")))
+
+    def _write_versions(self, events: DataFrame, path: str) -> None:
+        busy = busy_customers(events, self.busy)
+        is_busy = F.coalesce(F.col("customerID").isin(busy), F.lit(False))
+        dealt = (events.where(~is_busy).withColumn("share", F.pmod(F.hash("customerID"), F.lit(8)))
+                 .repartition("bucket", "share"))
+        history_of(dealt, "bucket", "share").drop("share").write.partitionBy("bucket").parquet(path)
+        if busy:
+            (history_of_busy(events.where(is_busy)).withColumn("bucket", self._bucket("customer_id"))
+             .repartition("bucket", F.pmod(F.unix_micros("valid_from"), F.lit(8)))
+             .write.mode("append").partitionBy("bucket").parquet(path))
+
+    def _merge(self, deliveries: DataFrame) -> None:
+        """Take in events with the time at which each was received. They are read twice."""
         merge_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        events = cut_lineage(events.withColumn("bucket", self._bucket("customerID")))
-        offered = {r["bucket"] for r in events.select("bucket").distinct().collect()}
+        offered = {r[0] for r in deliveries.select(self._bucket("customerID")).distinct().collect()}
         earlier = [(r["merge_id"], r["bucket"]) for r in self._commits().where(F.col("bucket").isin(*offered)).collect()]
-        known = self._read("events", EVENT_SCHEMA, earlier).select(
-            F.col("customerID").alias("_id"), F.col("seq").alias("_seq"))
-        same = (F.col("seq") == F.col("_seq")) & F.col("customerID").eqNullSafe(F.col("_id"))
         new_events = f"{self.path}/events/{merge_id}"
-        (events.join(known, same, "left_anti").repartition("bucket", F.pmod("seq", F.lit(8)))
-         .write.partitionBy("bucket").parquet(new_events))
+        self._new_events(deliveries, earlier).write.partitionBy("bucket").parquet(new_events)
         touched = [r["bucket"] for r in self.spark.read.schema(EVENT_SCHEMA).parquet(new_events).select("bucket").distinct().collect()]
         if not touched:
             return
         parts = [(merge, bucket) for merge, bucket in earlier if bucket in touched] + [(merge_id, b) for b in touched]
-        versions = history_of(self._read("events", EVENT_SCHEMA, parts).drop("bucket"))
-        (versions.withColumn("bucket", self._bucket("customer_id")).repartition("bucket", F.pmod(F.unix_micros("valid_from"), F.lit(8)))
-         .write.partitionBy("bucket").parquet(f"{self.path}/versions/{merge_id}"))
+        self._write_versions(self._read("events", EVENT_SCHEMA, parts), f"{self.path}/versions/{merge_id}")
         (self.spark.createDataFrame([(merge_id, b) for b in touched], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.path}/_commits"))
 

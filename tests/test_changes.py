@@ -49,6 +49,21 @@ def test_history_merged_in_parts_equals_one_run(spark):
     assert history._commits().count() == merges + 1
 
 
+def test_history_of_busy_customers_equals_one_run(spark):
+    folder = data_dir("odd")
+    history = CustomerHistory(spark, tempfile.mkdtemp(prefix="history-") + "/h", buckets=3, busy=12)
+    history.start(read_extract(spark, folder))
+    history.merge(read_changes(spark, folder))
+    assert_same_rows(to_pandas(history.read()), run_duckdb(folder, changes.CUSTOMER_SCD2_HISTORY_SQL))
+
+
+def test_history_orders_events_in_one_shuffle(spark):
+    folder = data_dir("sf0.001")
+    events = changes.customer_events(read_extract(spark, folder), read_changes(spark, folder)).localCheckpoint()
+    plan = changes.history_of(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_bursts_shuffle_digests_instead_of_records(spark):
     plan = changes.change_bursts(read_changes(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     shuffled = [line for line in plan.splitlines() if "min_by" in line]
