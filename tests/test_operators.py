@@ -7,6 +7,7 @@ from starling import queries
 from starling.operators.keys import number_in_order
 from starling.operators.ranking import rank_descending, top_k_with_ties
 from starling.operators.sequence import neighbor_within_key
+from starling.operators.spread import spread_rows
 
 
 def _rows(n_hot=400, seed=7):
@@ -49,6 +50,13 @@ def test_number_in_order_is_contiguous(spark):
     assert sorted((r["o"], r["k"]) for r in got) == [(o, o + 1) for o in range(500)]
 
 
+def test_spread_rows_bounds_the_rows_of_a_task(spark):
+    df = spark.range(0, 1000, 1, 1)
+    sizes = [r["n"] for r in spread_rows(df, 300).groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 4 and max(sizes) <= 300
+    assert spread_rows(df, 1000) is df
+
+
 def test_rank_descending_matches_definition(spark):
     vals = [5, 3, 5, 1, None, 3, 3]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, v int")
