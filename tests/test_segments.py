@@ -3,6 +3,7 @@
 import numpy as np
 
 from starling import queries
+from starling.plans import segments
 from starling.plans.segments import customer_segments
 from starling.schema import NUMERIC_FEATURES
 from starling_testing import data_dir
@@ -53,3 +54,20 @@ def test_segments_of_few_and_odd_customers(spark):
     assert [(r["segment"], r["distance"]) for r in alike] == [(1, 0.0)] * 3
     assert [r["segment"] for r in customer_segments(spark.createDataFrame(odd, SCHEMA)).collect()] == [None] * 3
     assert customer_segments(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_segments_of_many_customers_start_from_cells(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(m, 4, (400, 3)) for m in (10, 30, 50, 70, 95)]).round(2)
+    rows = [(str(i), int(t), float(m), float(c)) for i, (t, m, c) in enumerate(values)]
+    fitted = []
+    best_start = segments._best_start
+    monkeypatch.setattr(segments, "_best_start", lambda points, *rest: fitted.append(points.count()) or best_start(points, *rest))
+    monkeypatch.setattr(segments, "CELL_WIDTH", 0.2)
+    monkeypatch.setattr(segments, "MANY_POINTS", 1000)
+    monkeypatch.setattr(segments, "FEWEST_CELLS", 100)
+    found = customer_segments(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    points = np.array([r[1:] for r in rows])
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    assert fitted[0] < 1000 and sorted(found["segment"].unique()) == [1, 2, 3, 4, 5]
+    assert (found["distance"] ** 2).sum() <= 1.05 * _lowest_cost(points, 5)
