@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,7 @@ class WordIds:
         # Spark runs a task per core; threads of the tokenizer's own would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
+        self._letters, self._is_end = self._for_letters(json.loads(definition))
         self._words: dict[bytes, bytes] = {b"": b""}
         self._most = remembered_words
 
@@ -56,16 +59,43 @@ class WordIds:
         self._learn(new)
         return [b"".join(map(self._words.__getitem__, text)) for text in split]
 
+    @staticmethod
+    def _for_letters(definition: dict) -> tuple[Tokenizer | None, np.ndarray]:
+        """The tokenizer without its steps before the merges, which change nothing in
+        a word of lower-case ASCII letters, and which ids end a word. There is none
+        if the ids don't show where words end."""
+        vocabulary, suffix = definition["model"]["vocab"], definition["model"].get("end_of_word_suffix")
+        if not suffix or any(letter + suffix not in vocabulary for letter in ascii_lowercase):
+            return None, np.zeros(0, bool)
+        is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        merges_only = definition | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        return Tokenizer.from_str(json.dumps(merges_only)), is_end
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode words; the part before trailing punctuation is often known."""
-        parts = {}
-        for word in words:
-            stem = word.rstrip(TRAILING)
-            parts[word] = (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
-        new = list({part for pair in parts.values() for part in pair}.difference(self._words))
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        self._words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
-        self._words.update([(w, self._words[a] + self._words[b]) for w, (a, b) in parts.items() if b])
+        tailed = [word for word in words if word[-1] in TRAILING]
+        stems = [(word, word.rstrip(TRAILING)) for word in tailed]
+        split = [(word, stem, word[len(stem):]) for word, stem in stems if stem[-1:].isalnum()]
+        new = words.difference([word for word, _, _ in split])
+        new.update([part for _, *parts in split for part in parts])
+        new.difference_update(self._words)
+        if self._letters:
+            letters = [word for word in new if word.isalpha()]
+            self._learn_letters(letters)
+            new.difference_update(letters)
+        others = list(new)
+        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in others], add_special_tokens=False)
+        self._words.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
+        self._words.update([(w, self._words[a] + self._words[b]) for w, a, b in split])
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Encode words of ASCII letters as one text, and cut its ids where words end."""
+        encoded = self._letters.encode_batch_fast([b" ".join(words).decode("ascii")], add_special_tokens=False)
+        ids = np.array(encoded[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._is_end[ids]) + 1)).tolist() if words else []
+        content = ids.tobytes()
+        self._words.update((word, content[a:b]) for word, a, b in zip(words, [0, *ends], ends))
 
 
 @lru_cache(maxsize=2)

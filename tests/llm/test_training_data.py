@@ -131,6 +131,21 @@ def test_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(got, "<u4").tolist() == ids._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_letters_are_encoded_as_one_text(monkeypatch):
+    ids, lone = WordIds(read_tokenizer_file("word_bpe_49k.json")), []
+    text = "Abcdefgh zzqx a the THE unbelievably, x1 été"
+    expected = ids._tokenizer.encode(text, add_special_tokens=False).ids
+
+    class Watched:
+        def encode_batch_fast(self, words, tokenizer=ids._tokenizer, **options):
+            lone.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(ids, "_tokenizer", Watched())
+    assert np.frombuffer(ids.encode_batch([text.encode()])[0], "<u4").tolist() == expected
+    assert sorted(lone) == [",", "x1", "été"]
+
+
 @pytest.mark.parametrize("choose", ["residual", "dot"])
 def test_packing_keeps_every_capacity(choose):
     lengths = np.random.default_rng(4).integers(1, 101, 500)
