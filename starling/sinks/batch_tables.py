@@ -11,12 +11,17 @@ it touched, and readers take, per key, the row of the latest batch
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.sinks.warehouse import path_exists
 
+# A task that merges batches puts about this many rows in order.
+TASK_ROWS = 200_000
+
 
 class AppendTable:
     """``folders`` names columns by which the files are split further, so that reads
@@ -49,8 +54,12 @@ class UpsertTable(AppendTable):
         self.keys = keys
 
     def read(self) -> DataFrame:
-        """The current row of every key: the one from its latest batch."""
+        """The current row of every key: the one from its latest batch.
+
+        The rows are dealt by key over as many tasks as their number needs, before
+        they are put in order, so that a task's memory does not grow with the table."""
         rows = self.read_with_batches()
+        rows = rows.repartition(max(1, math.ceil(rows.count() / TASK_ROWS)), *self.keys)
         others = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = F.max_by(F.struct(*others), F.col("batch_id")).alias("_r")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in others])

@@ -4,9 +4,12 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starling_testing import data_dir
 from starling.plans import changes
+from starling.sinks import batch_tables
 from starling.sources.tables import read_changes, read_extract
 from starling.streaming import feeds
 
@@ -74,6 +77,17 @@ def test_restart_from_checkpoint_equals_uninterrupted_run(spark, feed):
     _same(resumed, straight)
 
 
+def test_merging_batches_takes_more_tasks_for_a_larger_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(batch_tables, "TASK_ROWS", 20)
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = batch_tables.UpsertTable(spark, str(tmp_path), schema, ["k"])
+    table.write_batch(spark.range(500).selectExpr("id AS k", "'old' AS v"), 0)
+    table.write_batch(spark.range(300).selectExpr("id AS k", "'new' AS v"), 1)
+    got = table.read().withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["k"], r["v"]) for r in got) == [(k, "new" if k < 300 else "old") for k in range(500)]
+    assert len({r["task"] for r in got}) > 30
+
+
 def test_dedupe_emits_each_change_once_with_first_copy(spark, feed):
     folder, landing = feed
     root = tempfile.mkdtemp(prefix="dedupe-")
